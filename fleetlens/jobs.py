@@ -4,8 +4,8 @@ A job takes ``(spark, root)``, where ``root`` holds the monitoring tables as
 ``<name>.parquet`` (see :mod:`fleetlens.sources.tables`).  Unless told
 otherwise, a job reports over the whole history in its input: the range runs
 from the first to just after the last event on the time column the report
-filters, found with one small aggregate.  Pass ``start``/``end`` to report a
-fixed range instead.
+filters, found with one small aggregate.  Jobs that write (event store,
+registry, quarantine) write under a new folder of ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,8 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import utc
+from fleetlens.plans import bulletins, collector, history, ingest, logs, nodes, overview
+from fleetlens.operators import parsing
+from fleetlens.operators.enrich import registry
+from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTICS
+from fleetlens.session import new_run_dir
+from fleetlens.sources import logfiles, polling, store, tables
 
 ONE_MICROSECOND = timedelta(microseconds=1)
+FIVE_MINUTES = timedelta(minutes=5)
+ONE_HOUR = timedelta(hours=1)
+
+# Parameters of the history jobs: processor history, one metric, 5-minute
+# bins (the snapshots themselves are 5-minute bins).
+HISTORY_KIND = PROCESSORS_HISTORY
+HISTORY_METRIC = "flowFilesOut"
+HISTORY_SPAN = FIVE_MINUTES
+# Width of the wide history chart: the most frequent component names.
+WIDE_SERIES = 10
+# Flow-status counter charted by the node trend job.
+NODE_METRIC = "activeThreadCount"
 
 
 def history_window(df: DataFrame, col: Column | str) -> tuple[datetime, datetime]:
@@ -37,22 +55,359 @@ def window_sql(table: str, expr: str) -> tuple[str, str]:
     return lo, hi
 
 
-def _range(events: DataFrame, col, start, end) -> tuple[datetime, datetime]:
-    if start is not None and end is not None:
-        return utc(start), utc(end)
-    lo, hi = history_window(events, col)
-    return utc(start) if start is not None else lo, utc(end) if end is not None else hi
+def _ingest_window(ev: DataFrame) -> tuple[datetime, datetime]:
+    return history_window(ev, "_ingest_time")
+
 
+def _event_time_window(ev: DataFrame) -> tuple[datetime, datetime]:
+    return history_window(ev, F.coalesce(F.col("_time"), F.col("_ingest_time")))
 
-def _root_tables(spark: SparkSession, root: str):
-    from fleetlens.sources import tables
 
+def _inputs(spark: SparkSession, root: str):
     return tables.telemetry(spark, root), tables.instances(spark, root)
 
 
-def fleet_status(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    from fleetlens.plans import overview
+# ------------------------------------------------------------------ overview
 
-    ev, inst = _root_tables(spark, root)
-    lo, hi = _range(ev, "_ingest_time", start, end)
+
+def fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
     return overview.fleet_status(ev, inst, hi, hi - lo)
+
+
+def cluster_status_rollup(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return overview.cluster_status_rollup(ev, inst, hi, hi - lo)
+
+
+def repository_usage(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return overview.repository_usage(ev, inst, hi, hi - lo)
+
+
+def bulletins_by_host(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return overview.bulletins_by_host(ev, hi, hi - lo, FIVE_MINUTES)
+
+
+def host_discovery(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return overview.host_discovery(ev, hi, hi - lo)
+
+
+def unregistered_hosts(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return overview.unregistered_hosts(ev, inst, hi, hi - lo)
+
+
+def silent_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Registered hosts silent in the last five minutes of the history."""
+    ev, inst = _inputs(spark, root)
+    _, hi = _ingest_window(ev)
+    return overview.silent_hosts(ev, inst, hi, FIVE_MINUTES)
+
+
+def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return overview.registry_conflicts(tables.instances(spark, root))
+
+
+# ------------------------------------------------------------------ parsing
+
+
+def parse_flow_status(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return parsing.parse_flow_status(ev, registry(inst))
+
+
+def parse_system_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return parsing.parse_system_diagnostics(ev, registry(inst))
+
+
+def parse_status_history(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return parsing.parse_status_history(ev, registry(inst))
+
+
+def parse_bulletins(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return parsing.parse_bulletins(ev, registry(inst))
+
+
+def parse_open_json_events(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return parsing.parse_open_json_events(ev, registry(inst))
+
+
+def parse_collector_log(spark: SparkSession, root: str) -> DataFrame:
+    return collector.parse_collector_log(tables.telemetry(spark, root))
+
+
+def flag_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return parsing.flag_malformed_payloads(tables.telemetry(spark, root))
+
+
+def flag_oversize_history(spark: SparkSession, root: str) -> DataFrame:
+    return parsing.flag_oversize_history(tables.telemetry(spark, root))
+
+
+def trim_history_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return parsing.trim_history_snapshots(tables.telemetry(spark, root))
+
+
+def dedup_history_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return history.dedup_history_snapshots(tables.telemetry(spark, root))
+
+
+# ------------------------------------------------------------------ store
+
+
+def scan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-collector event (index ``*``, sourcetype ``*``)."""
+    return store.scan(tables.telemetry(spark, root))
+
+
+def enrich_cluster(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    return ingest.enrich_cluster(ev, inst)
+
+
+def write_event_store(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.write_event_store(spark, tables.telemetry(spark, root), new_run_dir(spark, "event-store"))
+
+
+def load_instance_registry(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.load_instance_registry(spark, tables.instances(spark, root), new_run_dir(spark, "registry"))
+
+
+def ingest_log_files(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_log_files(spark, tables.log_files(spark, root), new_run_dir(spark, "event-store"))
+
+
+def ingest_pushed_batches(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "pushed")
+    return ingest.ingest_pushed_batches(
+        spark, tables.pushed_files(spark, root), f"{run}/store", f"{run}/quarantine"
+    )
+
+
+def build_poll_plan(spark: SparkSession, root: str) -> DataFrame:
+    return polling.poll_plan(tables.poll_inputs(spark, root))
+
+
+# ------------------------------------------------------------------ bulletins
+
+
+def _bulletin_range(ev: DataFrame) -> tuple[datetime, datetime]:
+    return _ingest_window(ev)
+
+
+def bulletin_summary(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_summary(ev, inst, hi, lo)
+
+
+def bulletin_facets(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_facets(ev, inst, hi, lo)
+
+
+def bulletin_total(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_total(ev, inst, hi, lo)
+
+
+def bulletin_trend(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_trend(ev, inst, hi, lo)
+
+
+def bulletin_details(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_details(ev, inst, hi, lo)
+
+
+def bulletin_page(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_page(ev, inst, hi, lo)
+
+
+def bulletin_trend_wide(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _bulletin_range(ev)
+    return bulletins.bulletin_trend_wide(spark, ev, hi, lo)
+
+
+# ------------------------------------------------------------------ logs
+
+
+def _log_inputs(spark: SparkSession, root: str):
+    lf, inst = tables.log_files(spark, root), tables.instances(spark, root)
+    lo, hi = history_window(logfiles.log_events(lf), "_time")
+    return lf, inst, lo, hi
+
+
+def log_summary(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_summary(lf, inst, hi, hi - lo)
+
+
+def log_facets(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_facets(lf, inst, hi, hi - lo)
+
+
+def log_total(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_total(lf, inst, hi, hi - lo)
+
+
+def log_trend(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_trend(lf, inst, hi, hi - lo)
+
+
+def log_trend_wide(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_trend_wide(spark, lf, inst, hi, hi - lo)
+
+
+def log_search(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_search(lf, inst, hi, hi - lo)
+
+
+def log_page(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return logs.log_page(lf, inst, hi, hi - lo)
+
+
+# ------------------------------------------------------------------ collector
+
+
+def collector_http_trend(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _event_time_window(ev)
+    return collector.collector_http_trend(spark, ev, hi, hi - lo, FIVE_MINUTES)
+
+
+def collector_http_codes(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _event_time_window(ev)
+    return collector.collector_http_codes(ev, hi, hi - lo, ONE_HOUR)
+
+
+def collector_log_search(spark: SparkSession, root: str) -> DataFrame:
+    """Collector lines with the severity word ERROR (free text, so INFO lines
+    that mention an error match too)."""
+    ev = tables.telemetry(spark, root)
+    lo, hi = _event_time_window(ev)
+    return collector.collector_log_search(ev, hi, hi - lo, severity="ERROR")
+
+
+# ------------------------------------------------------------------ history
+
+
+def history_components(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_components(ev, inst, hi, hi - lo)
+
+
+def history_components_per_host(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_components_per_host(ev, inst, hi, hi - lo)
+
+
+def history_facets(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_facets(ev, inst, hi, kind=HISTORY_KIND, lookback=hi - lo)
+
+
+def history_metrics(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_metrics(ev, hi, HISTORY_KIND, hi - lo)
+
+
+def history_trend(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_trend(ev, hi, HISTORY_KIND, HISTORY_METRIC, span=HISTORY_SPAN, lookback=hi - lo)
+
+
+def history_trend_connected(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return history.history_trend_connected(
+        ev, hi, HISTORY_KIND, HISTORY_METRIC, span=HISTORY_SPAN, lookback=hi - lo
+    )
+
+
+def history_trend_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The history trend with one column for each of the most frequent names."""
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    vals = history.snapshot_values(ev, hi, HISTORY_KIND, HISTORY_METRIC, lookback=hi - lo)
+    top = (
+        vals.where(F.col("name").isNotNull())
+        .groupBy("name")
+        .count()
+        .orderBy(F.desc("count"), F.asc("name"))
+        .limit(WIDE_SERIES)
+    )
+    names = [r["name"] for r in top.collect()]
+    return history.history_trend_wide(
+        ev, hi, HISTORY_KIND, HISTORY_METRIC, names, span=HISTORY_SPAN, lookback=hi - lo
+    )
+
+
+# ------------------------------------------------------------------ nodes
+
+
+def busiest_host(ev: DataFrame, sourcetype: str) -> str | None:
+    """Host with the most events of ``sourcetype`` (smallest name on ties)."""
+    row = (
+        ev.where((F.col("sourcetype") == F.lit(sourcetype)) & F.col("host").isNotNull())
+        .groupBy("host")
+        .count()
+        .orderBy(F.desc("count"), F.asc("host"))
+        .first()
+    )
+    return None if row is None else row["host"]
+
+
+def node_metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Active threads of the node with the most flow-status events."""
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    host = busiest_host(ev, FLOW_STATUS) or ""
+    return nodes.node_metric_trend(ev, host, NODE_METRIC, hi, "flow", "avg", hi - lo, FIVE_MINUTES)
+
+
+def node_jvm_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Garbage collection of the node with the most diagnostics events."""
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    host = busiest_host(ev, SYSTEM_DIAGNOSTICS) or ""
+    return nodes.node_jvm_trend(ev, host, hi, hi - lo, FIVE_MINUTES)
+
+
+def disk_threshold_events(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return nodes.disk_threshold_events(ev, inst, hi, hi - lo, 80.0)

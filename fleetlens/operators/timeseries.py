@@ -48,7 +48,7 @@ def with_bucket_grid(series: DataFrame, start: datetime, end: datetime, span: ti
         return series.withColumn("bucket", F.lit(None).cast("timestamp")).where(F.lit(False))
     width = span_micros(span)
     seq = F.sequence(F.lit(_micros(b[0])), F.lit(_micros(b[1])), F.lit(width))
-    return series.withColumn("bucket", F.timestamp_micros(F.explode(seq)))
+    return series.withColumn("bucket", F.explode(F.transform(seq, lambda us: F.timestamp_micros(us))))
 
 
 def fill_gaps(
