@@ -9,9 +9,9 @@ b AS (
 )
 SELECT b._seq, b._ingest_time AS event_time, b.host,
        CASE WHEN b.index = '_internal' THEN NULL WHEN reg.host IS NOT NULL THEN reg.cluster ELSE 'standalone' END AS cluster,
-       json_extract_string(b._raw, '$.bulletinLevel') AS level,
-       json_extract_string(b._raw, '$.bulletinCategory') AS category,
-       json_extract_string(b._raw, '$.bulletinSourceName') AS source_name,
-       json_extract_string(b._raw, '$.bulletinSourceId') AS source_id,
-       json_extract_string(b._raw, '$.bulletinMessage') AS message
+       json_extract_string(CASE WHEN json_valid(b._raw) THEN b._raw END, '$.bulletinLevel') AS level,
+       json_extract_string(CASE WHEN json_valid(b._raw) THEN b._raw END, '$.bulletinCategory') AS category,
+       json_extract_string(CASE WHEN json_valid(b._raw) THEN b._raw END, '$.bulletinSourceName') AS source_name,
+       json_extract_string(CASE WHEN json_valid(b._raw) THEN b._raw END, '$.bulletinSourceId') AS source_id,
+       json_extract_string(CASE WHEN json_valid(b._raw) THEN b._raw END, '$.bulletinMessage') AS message
 FROM b LEFT JOIN reg ON reg.host = b.host
