@@ -22,6 +22,8 @@ from fleetlens.operators.enrich import registry
 from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTICS
 from fleetlens.session import new_run_dir
 from fleetlens.sources import logfiles, polling, store, tables
+from fleetlens.streaming import ingest as stream_ingest
+from fleetlens.streaming import live, runner
 
 ONE_MICROSECOND = timedelta(microseconds=1)
 FIVE_MINUTES = timedelta(minutes=5)
@@ -411,3 +413,76 @@ def disk_threshold_events(spark: SparkSession, root: str) -> DataFrame:
     ev, inst = _inputs(spark, root)
     lo, hi = _ingest_window(ev)
     return nodes.disk_threshold_events(ev, inst, hi, hi - lo, 80.0)
+
+
+# ------------------------------------------------------------------ streams
+#
+# Each stream job reads the folder as a landing zone, processes everything
+# that has landed (availableNow), writes through a checkpointed sink under a
+# new run folder, and returns the sink read back as a table.
+
+
+def _telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
+    return runner.event_stream(spark, root, name_glob="telemetry.parquet")
+
+
+def _append_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    run = new_run_dir(spark, name)
+    runner.run(runner.to_files(df, f"{run}/out", f"{run}/checkpoint", tuple(partition_by)))
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_ingest_logs(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-logs")
+    q = stream_ingest.ingest_logs(spark, root, f"{run}/store", f"{run}/checkpoint", name_glob="log_files.parquet")
+    runner.run(q)
+    return stream_ingest.stored_log_events(spark, f"{run}/store")
+
+
+def stream_ingest_pushed(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-pushed")
+    q1, q2 = stream_ingest.ingest_pushed(
+        spark, root, f"{run}/store", f"{run}/quarantine", f"{run}/checkpoint", name_glob="pushed_files.parquet"
+    )
+    runner.run(q1)
+    runner.run(q2)
+    return stream_ingest.stored_pushed_events(spark, f"{run}/store")
+
+
+def stream_enrich_events(spark: SparkSession, root: str) -> DataFrame:
+    live_events = live.enrich_stream(_telemetry_stream(spark, root), tables.instances(spark, root))
+    return _append_and_read(spark, live_events, "stream-enrich")
+
+
+def stream_bulletin_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _append_and_read(spark, live.bulletin_counts(_telemetry_stream(spark, root)), "stream-bulletin-counts")
+
+
+def stream_bulletins_trailing(spark: SparkSession, root: str) -> DataFrame:
+    return _append_and_read(spark, live.trailing_bulletins(_telemetry_stream(spark, root)), "stream-trailing")
+
+
+def stream_collector_http_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _append_and_read(spark, live.collector_http_counts(_telemetry_stream(spark, root)), "stream-http")
+
+
+def stream_dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _append_and_read(spark, live.dedup_snapshots(_telemetry_stream(spark, root)), "stream-dedup")
+
+
+def stream_latest_status(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-latest")
+    q = runner.to_snapshot(live.latest_status(_telemetry_stream(spark, root)), f"{run}/out", f"{run}/checkpoint")
+    runner.run(q)
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_liveness(spark: SparkSession, root: str) -> DataFrame:
+    instances = tables.instances(spark, root)
+    run = new_run_dir(spark, "stream-liveness")
+    state = live.liveness_state(_telemetry_stream(spark, root))
+    q = runner.to_snapshot(
+        state, f"{run}/out", f"{run}/checkpoint", view=lambda snap: live.liveness_view(snap, instances)
+    )
+    runner.run(q)
+    return spark.read.parquet(f"{run}/out")
