@@ -10,6 +10,7 @@ are never written to rows or log lines.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import (
+    COLLECTOR_LOG,
     FLOW_STATUS,
+    HISTORY_TYPES,
     INTERNAL_INDEX,
     PROCESS_GROUPS_HISTORY,
     PROCESSORS_HISTORY,
@@ -161,6 +164,30 @@ def _collector_line(now: datetime, run_id: str, request: dict, resp: Response) -
     return f"{head} Error HTTP request - status_code: {resp.status}, reason: {resp.reason}, url: {request['url']}"
 
 
+def keep_last_snapshot_text(body: str) -> str:
+    """A status-history response with only its last aggregate snapshot.
+
+    The collector stores one snapshot per response, since every poll returns
+    the recent history again.  A body that is not a JSON object, or has no
+    snapshot list, is returned unchanged.
+    """
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return body
+    hist = doc.get("statusHistory") if isinstance(doc, dict) else None
+    snaps = hist.get("aggregateSnapshots") if isinstance(hist, dict) else None
+    if not isinstance(snaps, list) or len(snaps) <= 1:
+        return body
+    hist["aggregateSnapshots"] = snaps[-1:]
+    return json.dumps(doc, separators=(",", ":"))
+
+
+def _event_seq(now: datetime, position: int) -> int:
+    """Tie-breaker of a polled event: microseconds since the epoch, then position."""
+    return int(now.timestamp() * 1_000_000) * 1000 + position % 1000
+
+
 def poll_batches(
     batches: Iterator[pd.DataFrame],
     transport: Callable[[dict], Response],
@@ -168,8 +195,9 @@ def poll_batches(
     collector_host: str,
 ) -> Iterator[pd.DataFrame]:
     """mapInPandas body: one response event per successful request, one
-    collector line per request."""
+    collector line per request.  History responses keep their last snapshot."""
     run_id = str(uuid.uuid4())
+    position = 0
     for pdf in batches:
         out = []
         for request in pdf.to_dict("records"):
@@ -177,11 +205,17 @@ def poll_batches(
             now = datetime.now(timezone.utc)
             path = "/" + request["url"].split("://", 1)[-1].split("/", 1)[-1]
             if resp.status is not None and resp.status < 400 and resp.body is not None:
-                out.append((now, now, None, index, request["host"], path, request["sourcetype"], resp.body))
+                body = resp.body
+                if request["sourcetype"] in HISTORY_TYPES:
+                    body = keep_last_snapshot_text(body)
+                out.append((now, now, _event_seq(now, position), index, request["host"], path,
+                            request["sourcetype"], body))
+                position += 1
             out.append(
-                (now, now, None, INTERNAL_INDEX, collector_host, COLLECTOR_SOURCE, "collector:log",
-                 _collector_line(now, run_id, request, resp))
+                (now, now, _event_seq(now, position), INTERNAL_INDEX, collector_host, COLLECTOR_SOURCE,
+                 COLLECTOR_LOG, _collector_line(now, run_id, request, resp))
             )
+            position += 1
         yield pd.DataFrame(out, columns=["_time", "_ingest_time", "_seq", "index", "host", "source", "sourcetype", "_raw"])
 
 
