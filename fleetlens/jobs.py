@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import utc
-from fleetlens.plans import bulletins, collector, history, ingest, logs, nodes, overview
+from fleetlens.plans import bulletins, collector, history, ingest, logs, nodes, overview, sqlref
 from fleetlens.operators import parsing
 from fleetlens.operators.enrich import registry
 from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTICS
@@ -486,3 +486,89 @@ def stream_liveness(spark: SparkSession, root: str) -> DataFrame:
     )
     runner.run(q)
     return spark.read.parquet(f"{run}/out")
+
+
+# ------------------------------------------------------------------ reference SQL
+
+
+def _window_params(table: str, expr: str) -> dict:
+    lo, hi = window_sql(table, expr)
+    return {"start": sqlref.Raw(lo), "end": sqlref.Raw(hi)}
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL of every job whose answer is fixed by its input, keyed by job name.
+
+    Plain DuckDB SQL over the input tables registered as views under their
+    names, with the same parameters the jobs use; tests compare each job with it.
+    """
+    ingest = _window_params("telemetry", "_ingest_time")
+    event = _window_params("telemetry", "coalesce(_time, _ingest_time)")
+    logs = _window_params("ev", "_time")
+    history = dict(ingest, kind=HISTORY_KIND, metric=HISTORY_METRIC, span=HISTORY_SPAN)
+    return {
+        "fleet_status": sqlref.render("fleet_status", **ingest),
+        "cluster_status_rollup": sqlref.render("cluster_status_rollup", **ingest),
+        "repository_usage": sqlref.render("repository_usage", **ingest),
+        "host_discovery": sqlref.render("host_discovery", **ingest),
+        "unregistered_hosts": sqlref.render("unregistered_hosts", **ingest),
+        "silent_hosts": sqlref.render(
+            "silent_hosts",
+            start=sqlref.Raw("((SELECT max(_ingest_time) + INTERVAL 1 MICROSECOND FROM telemetry) - INTERVAL 5 MINUTE)"),
+            end=ingest["end"],
+        ),
+        "registry_conflicts": sqlref.render("registry_conflicts"),
+        "load_instance_registry": sqlref.render("load_instance_registry"),
+        "write_event_store": sqlref.render("write_event_store"),
+        "enrich_cluster": sqlref.render("enrich_cluster"),
+        "scan_events": sqlref.render("scan_events"),
+        "parse_flow_status": sqlref.render("parse_flow_status"),
+        "parse_bulletins": sqlref.render("parse_bulletins"),
+        "parse_system_diagnostics": sqlref.render("parse_system_diagnostics"),
+        "parse_status_history": sqlref.render("parse_status_history"),
+        "parse_collector_log": sqlref.render("parse_collector_log"),
+        "flag_malformed_payloads": sqlref.render("flag_malformed_payloads"),
+        "flag_oversize_history": sqlref.render("flag_oversize_history", limit=1_000_000),
+        "trim_history_snapshots": sqlref.render("trim_history_snapshots"),
+        "dedup_history_snapshots": sqlref.render("dedup_history_snapshots"),
+        "disk_threshold_events": sqlref.render("disk_threshold_events", percent=80.0, **ingest),
+        "bulletins_by_host": sqlref.render("bulletins_by_host", span=FIVE_MINUTES, **ingest),
+        "bulletin_summary": sqlref.render("bulletin_summary", span=ONE_HOUR, **ingest),
+        "bulletin_facets": sqlref.render("bulletin_facets", **ingest),
+        "bulletin_total": sqlref.render("bulletin_total", **ingest),
+        "bulletin_trend": sqlref.render("bulletin_trend", span=ONE_HOUR, **ingest),
+        "bulletin_details": sqlref.render("bulletin_details", **ingest),
+        "bulletin_page": sqlref.render("bulletin_page", size=10, **ingest),
+        "bulletin_trend_wide": sqlref.render("bulletin_trend_wide", span=ONE_HOUR, **ingest),
+        "collector_http_trend": sqlref.render("collector_http_trend", span=FIVE_MINUTES, **event),
+        "collector_http_codes": sqlref.render("collector_http_codes", span=ONE_HOUR, **event),
+        "collector_log_search": sqlref.render(
+            "collector_log_search", severity_regex=r"(?i)(^|[^\p{L}\p{N}])ERROR($|[^\p{L}\p{N}])", **event
+        ),
+        "history_components": sqlref.render("history_components", **ingest),
+        "history_components_per_host": sqlref.render("history_components_per_host", **ingest),
+        "history_facets": sqlref.render("history_facets", kind=HISTORY_KIND, **ingest),
+        "history_metrics": sqlref.render("history_metrics", kind=HISTORY_KIND, **ingest),
+        "history_trend": sqlref.render("history_trend", **history),
+        "history_trend_connected": sqlref.render("history_trend_connected", **history),
+        "node_metric_trend": sqlref.render(
+            "node_metric_trend", metric=NODE_METRIC, span=FIVE_MINUTES, scale=1.0, **ingest
+        ),
+        "node_jvm_trend": sqlref.render("node_jvm_trend", span=FIVE_MINUTES, **ingest),
+        "build_poll_plan": sqlref.render("build_poll_plan"),
+        "ingest_log_files": sqlref.render("ingest_log_files"),
+        "stream_ingest_logs": sqlref.render("ingest_log_files"),
+        "log_summary": sqlref.render("log_summary", span=FIVE_MINUTES, **logs),
+        "log_facets": sqlref.render("log_facets", **logs),
+        "log_total": sqlref.render("log_total", **logs),
+        "log_trend": sqlref.render("log_trend", span=FIVE_MINUTES, **logs),
+        "log_trend_wide": sqlref.render("log_trend_wide", span=FIVE_MINUTES, **logs),
+        "log_search": sqlref.render("log_search", **logs),
+        "log_page": sqlref.render("log_page", size=20, **logs),
+        "stream_enrich_events": sqlref.render("enrich_cluster"),
+        "stream_latest_status": sqlref.render("stream_latest_status"),
+        "stream_liveness": sqlref.render("stream_liveness", timeout=FIVE_MINUTES),
+        "stream_bulletin_counts": sqlref.render("stream_bulletin_counts"),
+        "stream_bulletins_trailing": sqlref.render("stream_bulletins_trailing"),
+        "stream_collector_http_counts": sqlref.render("stream_collector_http_counts"),
+    }
