@@ -557,6 +557,8 @@ def reference_sql() -> dict[str, str]:
         "node_jvm_trend": sqlref.render("node_jvm_trend", span=FIVE_MINUTES, **ingest),
         "build_poll_plan": sqlref.render("build_poll_plan"),
         "ingest_log_files": sqlref.render("ingest_log_files"),
+        "ingest_pushed_batches": sqlref.render("ingest_pushed_batches"),
+        "stream_ingest_pushed": sqlref.render("ingest_pushed_batches"),
         "stream_ingest_logs": sqlref.render("ingest_log_files"),
         "log_summary": sqlref.render("log_summary", span=FIVE_MINUTES, **logs),
         "log_facets": sqlref.render("log_facets", **logs),

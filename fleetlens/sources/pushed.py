@@ -24,7 +24,15 @@ _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def _envelopes(body: Column) -> Column:
-    """Array of envelope structs of a body, null when the body is unreadable."""
+    """Array of envelope structs of a body, null when the body is unreadable.
+
+    ``from_json`` stops after the first JSON value of its input, so the whole
+    body is parsed at once only when it is an array; otherwise every non-blank
+    line must be one envelope object, and failing that the body may still be
+    one object spread over several lines.
+    """
+    text = F.trim(body)
+    is_array = text.startswith("[")
     whole = F.from_json(body, BATCH_SCHEMA)
     lines = F.filter(F.split(body, r"[\r\n]+"), lambda x: F.trim(x) != "")
     parsed = F.transform(lines, lambda x: F.from_json(x, LINE_SCHEMA, _OPTS))
@@ -32,7 +40,12 @@ def _envelopes(body: Column) -> Column:
         parsed, lambda p: p.isNotNull() & p.getField(CORRUPT).isNull()
     )
     per_line = F.transform(parsed, lambda p: p.dropFields(CORRUPT))
-    return F.when(whole.isNotNull(), whole).when(every_line_ok, per_line)
+    one_object = text.startswith("{") & text.endswith("}")
+    return (
+        F.when(is_array, whole)
+        .when(every_line_ok, per_line)
+        .when(one_object & whole.isNotNull(), whole)
+    )
 
 
 def epoch_seconds_to_time(text: Column) -> Column:

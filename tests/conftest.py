@@ -6,6 +6,7 @@ The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import tempfile
@@ -72,9 +73,19 @@ def duck():
     return get
 
 
+def _json_text(v: str):
+    """JSON text in a canonical form, so payloads compare as parsed JSON."""
+    try:
+        return json.dumps(json.loads(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    except ValueError:
+        return v
+
+
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        return _json_text(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
