@@ -524,6 +524,7 @@ def reference_sql() -> dict[str, str]:
         "scan_events": sqlref.render("scan_events"),
         "parse_flow_status": sqlref.render("parse_flow_status"),
         "parse_bulletins": sqlref.render("parse_bulletins"),
+        "parse_open_json_events": sqlref.render("parse_open_json_events"),
         "parse_system_diagnostics": sqlref.render("parse_system_diagnostics"),
         "parse_status_history": sqlref.render("parse_status_history"),
         "parse_collector_log": sqlref.render("parse_collector_log"),
