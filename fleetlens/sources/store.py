@@ -46,10 +46,17 @@ def store_date() -> Column:
 
 
 def write_events(events: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Append events to the store under ``index=/sourcetype=/date=`` directories."""
+    """Append events to the store under ``index=/sourcetype=/date=`` directories.
+
+    Rows are rebalanced on the partition columns first, so each directory gets
+    a few files of the advisory size instead of one small file from every
+    input task; adaptive execution splits a directory that holds a hot
+    server's share into several tasks and merges small ones.
+    """
     out = events.select(*ENVELOPE_COLUMNS).withColumn("date", store_date())
     (
-        out.write.mode("append")
+        out.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .option("maxRecordsPerFile", max_records_per_file)
         .parquet(path)
