@@ -56,3 +56,18 @@ def to_double(c: Column) -> Column:
 def to_double_map(m: Column) -> Column:
     """``map<string,string>`` of metric texts to ``map<string,double>``."""
     return F.transform_values(m, lambda _k, v: v.try_cast("double"))
+
+
+def json_value(raw: Column | str, path: str, type_name: str = "double") -> Column:
+    """One scalar at a path chosen at run time, e.g. ``$.metrics.ActiveThreads``.
+
+    Null when the text is not JSON, the path is missing, or the value does not
+    convert to ``type_name``.
+    """
+    return F.try_variant_get(F.try_parse_json(_as_col(raw)), path, type_name)
+
+
+def json_fields(df, raw: str, schema: str):
+    """Promote the top-level keys of a JSON column (read with ``schema``) to columns."""
+    parsed = df.withColumn("_fields", F.from_json(F.col(raw), schema))
+    return parsed.select(*[F.col(f"`{c}`") for c in df.columns], "_fields.*")
