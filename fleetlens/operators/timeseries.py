@@ -134,13 +134,17 @@ def connect_gaps(
     g = grid.join(known, on=["bucket", key], how="left")
     t = F.unix_micros("bucket").cast("double")
     g = g.withColumn("_t", t).withColumn("_tv", F.when(F.col("_v").isNotNull(), F.col("_t")))
+    # Both neighbours come from running frames (start of partition to the
+    # current row), one in each direction; Spark evaluates a running frame
+    # incrementally, whereas a frame that runs to the end of the partition is
+    # re-aggregated for every row.
     before = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(key).orderBy("bucket").rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(key).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
     g = (
         g.withColumn("_pv", F.last("_v", ignorenulls=True).over(before))
         .withColumn("_pt", F.last("_tv", ignorenulls=True).over(before))
-        .withColumn("_nv", F.first("_v", ignorenulls=True).over(after))
-        .withColumn("_nt", F.first("_tv", ignorenulls=True).over(after))
+        .withColumn("_nv", F.last("_v", ignorenulls=True).over(after))
+        .withColumn("_nt", F.last("_tv", ignorenulls=True).over(after))
     )
     interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("_t") - F.col("_pt")) / (
         F.col("_nt") - F.col("_pt")
