@@ -15,8 +15,10 @@ REGISTRY_SCHEMA = "host string, cluster string"
 
 
 def read_instances_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Registry rows from an uploaded CSV with a ``host,cluster`` header."""
-    return spark.read.option("header", True).schema(REGISTRY_SCHEMA).csv(path).select("host", "cluster")
+    """Registry rows from an uploaded CSV whose header names ``host`` and
+    ``cluster`` (in any order, other columns ignored); values stay text."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(F.col("host").cast("string"), F.col("cluster").cast("string"))
 
 
 def save_instances(instances: DataFrame, path: str) -> None:
