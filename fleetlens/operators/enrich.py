@@ -80,3 +80,16 @@ def registered_hosts(instances: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.min("cluster").alias("cluster"))
     )
+
+
+def join_summaries(instances: DataFrame, *summaries: DataFrame) -> DataFrame:
+    """Every registered host (one row each, as :func:`registered_hosts`) with
+    the columns of each per-host summary left-joined on ``host``.
+
+    Summaries must already be one row per host, so silent hosts stay visible
+    with nulls and no join can multiply rows.
+    """
+    out = registered_hosts(instances)
+    for s in summaries:
+        out = out.join(s, on="host", how="left")
+    return out
