@@ -7,7 +7,7 @@ before it opens a file.  Writes only ever append.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,3 +88,28 @@ def time_range(events: DataFrame, col: str, start: datetime, end: datetime) -> D
         hi = utc(end).date()
         df = df.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
     return df
+
+
+def ingest_range(
+    events: DataFrame,
+    start: datetime,
+    end: datetime,
+    max_lateness: timedelta | None = None,
+    max_clock_skew: timedelta = timedelta(0),
+) -> DataFrame:
+    """Rows ingested in ``[start, end)``, pruning store directories when it is safe.
+
+    ``date`` is the date of the event time, and a late row can sit under any
+    earlier date, so by default no directory is skipped.  When every row is
+    ingested at most ``max_lateness`` after its event time, and at most
+    ``max_clock_skew`` before it, the rows of the range all sit under dates
+    from ``start - max_lateness`` to ``end + max_clock_skew``; only those
+    directories are read.  Rows without an event time use their ingest date,
+    which lies inside that span too.
+    """
+    df = events.where(in_range("_ingest_time", start, end))
+    if max_lateness is not None and "date" in events.columns:
+        lo = (utc(start) - max_lateness).date()
+        hi = (utc(end) + max_clock_skew).date()
+        df = df.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
+    return df

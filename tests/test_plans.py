@@ -76,3 +76,27 @@ def test_store_range_prunes_dates(spark, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(date" in plan
     assert df.count() == ev.where((ev["_time"] >= start) & (ev["_time"] < end)).count()
+
+
+def test_ingest_range_prunes_only_under_a_lateness_bound(spark, tmp_path):
+    from datetime import timedelta
+
+    path = str(tmp_path / "store")
+    ev_all = tables.telemetry(spark, data_dir("sf0.001"))
+    store.write_events(ev_all, path)
+    ev = store.read_store(spark, path)
+    start = datetime(2024, 3, 7, 12, tzinfo=timezone.utc)
+    end = datetime(2024, 3, 7, 18, tzinfo=timezone.utc)
+    plain = store.ingest_range(ev, start, end)
+    assert "PartitionFilters: []" in _plan(plain)
+    lag = ev_all.selectExpr("max(unix_micros(_ingest_time) - unix_micros(_time)) AS late",
+                            "max(unix_micros(_time) - unix_micros(_ingest_time)) AS early").first()
+    pruned = store.ingest_range(
+        ev, start, end,
+        max_lateness=timedelta(microseconds=max(lag["late"], 0)),
+        max_clock_skew=timedelta(microseconds=max(lag["early"], 0)),
+    )
+    assert "PartitionFilters: [isnotnull(date" in _plan(pruned)
+    want = ev_all.where((ev_all["_ingest_time"] >= start) & (ev_all["_ingest_time"] < end)).count()
+    assert plain.count() == want
+    assert pruned.count() == want
