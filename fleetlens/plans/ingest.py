@@ -4,9 +4,10 @@ pushed batches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetlens.operators.enrich import enrich, registry
+from fleetlens.operators.enrich import enrich, registry, sized_for_broadcast
 from fleetlens.schemas import LOG_TYPES
 from fleetlens.sources import logfiles, pushed, store
 from fleetlens.sources.registry import load_instances, save_instances
@@ -30,9 +31,10 @@ def load_instance_registry(spark: SparkSession, instances: DataFrame, path: str)
 
 
 def _stored_sources(spark: SparkSession, path: str) -> DataFrame | None:
+    """Distinct sources of the log records already in the store; None for a new store."""
     try:
         s = store.read_store(spark, path)
-    except Exception:
+    except AnalysisException:
         return None
     return s.where(F.col("sourcetype").isin(list(LOG_TYPES))).select("source").distinct()
 
@@ -45,8 +47,10 @@ def ingest_log_files(
     A file already present (same ``source``) is skipped, so a rerun adds nothing.
     """
     done = _stored_sources(spark, path)
+    # Only paths are compared; the set of ingested paths is broadcast when its
+    # size allows, so file contents never move for the comparison.
     new_files = log_files if done is None else log_files.join(
-        done.withColumnRenamed("source", "path"), on="path", how="left_anti"
+        sized_for_broadcast(done.withColumnRenamed("source", "path")), on="path", how="left_anti"
     )
     records = logfiles.log_events(new_files)
     store.write_events(logfiles.as_store_events(records, index), path)

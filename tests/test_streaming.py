@@ -109,3 +109,13 @@ def test_liveness_goes_down_on_ticks_when_fleet_is_silent(spark, tmp_path):
     assert all(r["status"] == "Down" for r in after)
     assert sorted((r["host"], r["last_seen"]) for r in after) == sorted((r["host"], r["last_seen"]) for r in first)
     assert isinstance(newest, datetime)
+
+
+def test_batch_log_ingest_rerun_adds_nothing(spark, tmp_path):
+    from fleetlens.plans import ingest
+
+    files = tables.log_files(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "store")
+    first = ingest.ingest_log_files(spark, files, path).count()
+    again = ingest.ingest_log_files(spark, files, path)
+    assert again.count() == first == logfiles.log_events(files).count()
