@@ -10,6 +10,9 @@ queried with ``spark.sql`` as well:
 * ``Logs`` - one row per server log record (from landed log files);
 * ``Status_History`` - one row per history snapshot and metric.
 
+``write_datasets`` stores them as Parquet partitioned by date, so payloads are
+parsed once at ingest and later queries read typed columns instead of JSON.
+
 ``diagnostics_aliases`` gives the array paths of the diagnostics payload the
 plain names the reports use: a field of an array of structs is an array.
 """
@@ -88,3 +91,46 @@ def register_datasets(
         dataset(events, instances, name, log_files).createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     return names
+
+
+def _date_column(df: DataFrame):
+    """UTC date of the dataset's time: ``event_time``, or ``_time`` for log records."""
+    ts = "event_time" if "event_time" in df.columns else "_time"
+    return F.to_date(F.col(ts))
+
+
+def write_datasets(
+    events: DataFrame,
+    instances: DataFrame,
+    path: str,
+    log_files: DataFrame | None = None,
+    names: tuple[str, ...] = DATASETS,
+) -> dict[str, str]:
+    """Append each named dataset under ``<path>/<name>``, partitioned by ``date``.
+
+    Rows are rebalanced on ``date`` before writing, so each date gets a few
+    right-sized files; adaptive execution splits a busy date over several
+    tasks.  Returns the folder of each dataset written.
+    """
+    out = {}
+    for name in names:
+        if name == "Logs" and log_files is None:
+            continue
+        df = dataset(events, instances, name, log_files)
+        target = f"{path.rstrip('/')}/{name}"
+        (
+            df.withColumn("date", _date_column(df))
+            .hint("rebalance", "date")
+            .write.mode("append")
+            .partitionBy("date")
+            .parquet(target)
+        )
+        out[name] = target
+    return out
+
+
+def read_dataset(spark, path: str, name: str) -> DataFrame:
+    """A dataset written by :func:`write_datasets`, with its ``date`` column."""
+    if name not in DATASETS:
+        raise ValueError(f"unknown dataset {name!r}; expected one of {', '.join(DATASETS)}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{name}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.jsoncols import json_fields, json_value
 from fleetlens.operators.frames import dedup, expand, project, rename, union_sources
-from fleetlens.plans.datasets import DATASETS, dataset, diagnostics_aliases, register_datasets
+from fleetlens.plans.datasets import DATASETS, dataset, diagnostics_aliases, read_dataset, register_datasets, write_datasets
 from fleetlens.sources import tables
 
 
@@ -89,3 +89,16 @@ def test_diagnostics_aliases_are_arrays_per_path(spark):
     assert len(alias_cols) == 20
     r = al.where(F.size(F.col("`contentRepositoryStorageUsage.utilization`")) > 0).first()
     assert all(v is None or v.endswith("%") for v in r["contentRepositoryStorageUsage.utilization"])
+
+
+def test_written_datasets_read_back_whole(spark, tmp_path):
+    root = data_dir("sf0.001")
+    ev, inst, lf = tables.telemetry(spark, root), tables.instances(spark, root), tables.log_files(spark, root)
+    path = str(tmp_path / "datasets")
+    written = write_datasets(ev, inst, path, lf)
+    assert sorted(written) == sorted(DATASETS)
+    for n in DATASETS:
+        back = read_dataset(spark, path, n)
+        direct = dataset(ev, inst, n, lf)
+        assert back.drop("date").select(*direct.columns).exceptAll(direct).count() == 0
+        assert back.count() == direct.count()
