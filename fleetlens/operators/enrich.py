@@ -39,8 +39,14 @@ def sized_for_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
 
 
 def registry(instances: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The lookup of :func:`cluster_lookup`, broadcast when its size allows."""
-    return sized_for_broadcast(cluster_lookup(instances), max_rows)
+    """The lookup of :func:`cluster_lookup`, broadcast when its size allows.
+
+    The lookup has at most as many rows as the registry, so the registry's
+    own row count is the bound checked; counting it needs no shuffle.
+    """
+    lookup = cluster_lookup(instances)
+    n = instances.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
 
 
 def registry_cluster(
