@@ -4,6 +4,12 @@ A folder holds ``telemetry`` (the event store as received), ``instances``
 (the registry), ``poll_inputs`` (collector configuration), ``log_files``
 (closed server log files) and ``pushed_files`` (pushed envelope batches),
 each as ``<name>.parquet``.
+
+The event table and the two landing tables are spread over the session's
+cores when their scan yields fewer partitions than that (a small table in
+one row group would otherwise be parsed by a single task).  Rows are
+hash-distributed on a unique column, so a retried task sees the same rows;
+a large input, already split into many partitions, is read as it is.
 """
 
 from __future__ import annotations
@@ -21,9 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over the session's default
+    parallelism when its scan gives fewer partitions, else unchanged."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
     """The raw event table with its eight envelope columns."""
-    return read_table(spark, root, "telemetry").select(*ENVELOPE_COLUMNS)
+    return spread(read_table(spark, root, "telemetry").select(*ENVELOPE_COLUMNS), "_seq")
 
 
 def instances(spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +52,8 @@ def poll_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "log_files").select("path", "modified_at", "content")
+    return spread(read_table(spark, root, "log_files").select("path", "modified_at", "content"), "path")
 
 
 def pushed_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "pushed_files").select("path", "arrived_at", "body")
+    return spread(read_table(spark, root, "pushed_files").select("path", "arrived_at", "body"), "path")
