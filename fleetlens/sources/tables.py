@@ -5,9 +5,10 @@ A folder holds ``telemetry`` (the event store as received), ``instances``
 (closed server log files) and ``pushed_files`` (pushed envelope batches),
 each as ``<name>.parquet``.
 
-The event table and the two landing tables are spread over the session's
-cores when their scan yields fewer partitions than that (a small table in
-one row group would otherwise be parsed by a single task).  Rows are
+The two landing tables hold one whole file per row, so every row carries
+much work; they are spread over the session's cores when their scan yields
+fewer partitions than that (a small table in one row group would otherwise
+be parsed by a single task).  Rows are
 hash-distributed on a unique column, so a retried task sees the same rows;
 a large input, already split into many partitions, is read as it is.
 """
@@ -40,7 +41,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
     """The raw event table with its eight envelope columns."""
-    return spread(read_table(spark, root, "telemetry").select(*ENVELOPE_COLUMNS), "_seq")
+    return read_table(spark, root, "telemetry").select(*ENVELOPE_COLUMNS)
 
 
 def instances(spark: SparkSession, root: str) -> DataFrame:
