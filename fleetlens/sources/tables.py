@@ -8,9 +8,9 @@ each as ``<name>.parquet``.
 The two landing tables hold one whole file per row, so every row carries
 much work; they are spread over the session's cores when their scan yields
 fewer partitions than that (a small table in one row group would otherwise
-be parsed by a single task).  Rows are
-hash-distributed on a unique column, so a retried task sees the same rows;
-a large input, already split into many partitions, is read as it is.
+be parsed by a single task).  Rows are hash-distributed on a unique column,
+so a retried task sees the same rows; a large input, already split into many
+partitions, is read as it is.
 """
 
 from __future__ import annotations
