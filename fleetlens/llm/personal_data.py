@@ -22,6 +22,8 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,14 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), add) % 10 == 0
 
 
-def _valid(kind: str, hit: Column) -> Column:
+def _as_spans(found: Column, kind: str) -> Column:
+    rank = F.lit(KINDS.index(kind)).alias("rank")
+    return F.transform(found, lambda x: F.struct(x["start"].alias("start"), rank, x["end"].alias("end")))
+
+
+def _valid(kind: str, x: Column) -> Column:
+    """Whether a match of the kind's pattern passes its check."""
+    hit = x["hit"]
     if kind == "email":
         return F.lit(True)
     if kind == "ip":
@@ -102,10 +111,11 @@ def _side(c: Column) -> Column:
 def _proposal(x: Column, base: Column) -> Column:
     digits = F.regexp_replace(x["hit"], "[^0-9]", "")
     groups = F.split(x["hit"], "[^0-9]+")
-    covers = [
-        F.exists(base, lambda b, k=k: (b["rank"] == KINDS.index(k)) & (b["start"] < x["end"]) & (b["end"] > x["start"]))
-        for k in ("card", "phone")
-    ]
+
+    def covered(kind: str) -> Column:
+        rank = KINDS.index(kind)
+        return F.exists(base, lambda b: (b["rank"] == rank) & (b["start"] < x["end"]) & (b["end"] > x["start"]))
+
     values = (
         F.least(F.length(digits), F.lit(21)),
         F.least(F.size(groups), F.lit(7)),
@@ -116,7 +126,7 @@ def _proposal(x: Column, base: Column) -> Column:
         x["before"].rlike(CUES).cast("int"),
     )
     named = [v.cast("int").alias(n) for n, v in zip(FEATURES, values)]
-    return F.struct(x["start"].alias("start"), x["end"].alias("end"), covers[0].alias("card"), covers[1].alias("phone"), *named)
+    return F.struct(x["start"].alias("start"), x["end"].alias("end"), covered("card").alias("card"), covered("phone").alias("phone"), *named)
 
 
 def propose_spans(texts: DataFrame) -> DataFrame:
@@ -129,13 +139,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     hits = {f"hits_{k}": F.when(F.col(f"may_{k}"), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none) for k, p in PATTERNS.items()}
     gaps = {f"gaps_{k}": F.when(F.col(f"may_{k}"), F.split(text, p)).otherwise(none) for k, p in PATTERNS.items()}
     df = df.withColumns(hits | gaps).withColumns({f"at_{k}": _placed(k) for k in PATTERNS})
-    base = [
-        F.transform(
-            F.filter(f"at_{k}", lambda x, k=k: _valid(k, x["hit"])),
-            lambda x, i=i: F.struct(x["start"].alias("start"), F.lit(i).alias("rank"), x["end"].alias("end")),
-        )
-        for i, k in enumerate(KINDS)
-    ]
+    base = [_as_spans(F.filter(f"at_{k}", partial(_valid, k)), k) for k in KINDS]
     df = df.withColumn("base", F.sort_array(F.concat(*base)))
     df = df.withColumn("proposals", F.transform("at_number", lambda x: _proposal(x, F.col("base"))))
     return df.select(*texts.columns, "base", "proposals")
@@ -164,6 +168,12 @@ def fit_judges(proposed: DataFrame) -> dict[str, tuple[list, float]]:
     return judges
 
 
+def _accepted(trees: list, threshold: float, x: Column) -> Column:
+    """Whether the trees accept a proposal that no base span touches."""
+    free = ~F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
+    return free & (score_column(trees, [x[f] for f in FEATURES]) >= threshold)
+
+
 def select_spans(proposed: DataFrame, judges: dict[str, tuple[list, float]]) -> DataFrame:
     """``proposed`` with ``spans``: the base ones and the proposals the trees accept."""
     accepted = []
@@ -171,13 +181,7 @@ def select_spans(proposed: DataFrame, judges: dict[str, tuple[list, float]]) ->
         if threshold == float("inf"):
             continue
 
-        def accept(x: Column, trees=trees, threshold=threshold) -> Column:
-            free = ~F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
-            return free & (score_column(trees, [x[f] for f in FEATURES]) >= threshold)
-
-        rank = F.lit(KINDS.index(kind))
-        good = F.filter("proposals", accept)
-        accepted.append(F.transform(good, lambda x, r=rank: F.struct(x["start"].alias("start"), r.alias("rank"), x["end"].alias("end"))))
+        accepted.append(_as_spans(F.filter("proposals", partial(_accepted, trees, threshold)), kind))
     df = proposed.withColumn("more", F.concat(*accepted) if accepted else F.array().cast(f"array<{SPAN}>"))
     # A number accepted as both kinds stays the first of them.
     first = F.filter("more", lambda x: ~F.exists("more", lambda y: (y["start"] == x["start"]) & (y["rank"] < x["rank"])))

@@ -208,3 +208,14 @@ def document_verdicts(documents: DataFrame, min_rows: int = 100, strictness: flo
         (~F.col("base_failed") & ~outlier).alias("kept"),
         F.when(~F.col("base_failed"), scaled).alias("distance"),
     )
+
+
+def keep_good_documents(documents: DataFrame, **options) -> DataFrame:
+    """``documents`` without the rejected ones.
+
+    Rows are matched by ``doc_id``; a row without one cannot be matched and is
+    dropped.
+    """
+    verdicts = document_verdicts(documents, **options)
+    good = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept")).filter("kept").select("doc_id")
+    return documents.join(good, "doc_id", "left_semi").select(documents.columns)

@@ -62,7 +62,7 @@ def test_base_spans_equal_plain_matching_and_stay(documents):
 
 
 def test_trees_find_numbers_written_like_checked_ones(documents):
-    texts = [f"ring +1 ({200 + i}) 555-{1000 + i} today, room {i}, order 77-{i}0000{i} ok" for i in range(200)]
+    texts = [f"ring +1 ({200 + i}) 555-{1000 + i} today, room {i}, order 77-{i:03d}000 ok" for i in range(200)]
     texts += ["ring 1 (999) 555-1234 today"]
     rows = {r.doc_id: r.s for r in personal_spans(documents(texts)).select("doc_id", digest("spans").alias("s")).collect()}
     assert rows[200] == "phone:5:21"
