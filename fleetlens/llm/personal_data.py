@@ -188,12 +188,6 @@ def select_spans(proposed: DataFrame, judges: dict[str, tuple[list, float]]) ->
     return df.withColumn("spans", F.sort_array(F.concat("base", first))).drop("more")
 
 
-def digest(spans: str) -> Column:
-    """``kind:start:end`` of the spans, comma-joined."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
-
-
 def personal_spans(documents: DataFrame) -> DataFrame:
     """doc_id, ``base`` and ``spans`` (start, rank of the kind, end) of every document."""
     found = stored(propose_spans(documents.select("doc_id", "text")).drop("text"), "span-proposals")

@@ -97,7 +97,10 @@ def _transformed(stats: DataFrame) -> DataFrame:
     whose shares vary most, do not look extreme.
     """
     n = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
-    share = lambda count, of: F.sqrt(F.col(count) / (of + 20))
+
+    def share(count: str, of: Column) -> Column:
+        return F.sqrt(F.col(count) / (of + 20))
+
     return stats.withColumns(
         {
             "z_length": F.log((F.col("word_chars") + 100.0) / (n + 20)),

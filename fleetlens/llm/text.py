@@ -6,7 +6,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_run_dir
@@ -29,3 +29,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a row is kept out of training: a fixed quarter of all keys."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def training_sample(labelled: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id and ``label`` of at most ``rows`` rows for each label, by hash order.
+
+    The result is small enough to broadcast: its size depends on ``rows`` and
+    the number of labels alone.
+    """
+    known = labelled.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id")
+    ranked = known.select("doc_id", label, F.row_number().over(order).alias("place"))
+    return ranked.filter(F.col("place") <= rows).drop("place")
+
+
+def span_list(spans: str, kinds: tuple[str, ...]) -> Column:
+    """``kind:start:end`` of an array of spans (start, rank of the kind, end), comma-joined."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")

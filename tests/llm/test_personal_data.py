@@ -4,7 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from fleetlens.llm.personal_data import digest, personal_spans, redact
+from fleetlens.llm.personal_data import KINDS, personal_spans, redact
+from fleetlens.llm.text import span_list
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -55,7 +56,7 @@ def test_base_spans_equal_plain_matching_and_stay(documents):
 
     sys.set_int_max_str_digits(0)
     docs = documents(TEXTS).withColumn("base", F.col("text"))
-    rows = personal_spans(docs).select("doc_id", digest("base").alias("b"), digest("spans").alias("s")).collect()
+    rows = personal_spans(docs).select("doc_id", span_list("base", KINDS).alias("b"), span_list("spans", KINDS).alias("s")).collect()
     assert {r.doc_id: r.b for r in rows} == {i: plain_spans(t) for i, t in enumerate(TEXTS)}
     for r in rows:
         assert set(filter(None, r.b.split(","))) <= set(r.s.split(","))
@@ -64,7 +65,7 @@ def test_base_spans_equal_plain_matching_and_stay(documents):
 def test_trees_find_numbers_written_like_checked_ones(documents):
     texts = [f"ring +1 ({200 + i}) 555-{1000 + i} today, room {i}, order 77-{i:03d}000 ok" for i in range(200)]
     texts += ["ring 1 (999) 555-1234 today"]
-    rows = {r.doc_id: r.s for r in personal_spans(documents(texts)).select("doc_id", digest("spans").alias("s")).collect()}
+    rows = {r.doc_id: r.s for r in personal_spans(documents(texts)).select("doc_id", span_list("spans", KINDS).alias("s")).collect()}
     assert rows[200] == "phone:5:21"
     assert all(s.count(":") == 2 for s in rows.values())
 
