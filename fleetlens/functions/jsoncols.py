@@ -1,10 +1,8 @@
 """JSON payload columns.
 
 ``parse(col, schema)`` reads a payload with a fixed schema in one pass and
-keeps the unreadable text in a corrupt-record field instead of failing.
-``valid_json(parsed, raw)`` tells whether the text is valid JSON of any shape:
-a payload that parsed is valid; only the rare rejected ones are re-checked
-with the variant parser, so the common path parses each payload once.
+keeps the unreadable text in a corrupt-record field instead of failing.  Text
+that is not one whole JSON value is never read, not even in part.
 """
 
 from __future__ import annotations
@@ -21,9 +19,24 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_valid_json(raw: Column | str) -> Column:
+    """Whether the whole text is one JSON value of any shape.
+
+    Parsers stop after the first value, so text behind it (``404 Not Found``)
+    would pass.  Inside brackets and as a member of an object it cannot.
+    """
+    text = _as_col(raw)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    # These two functions allow single quotes around names and strings; the
+    # variant parser does not, but it refuses repeated names.
+    strict = ~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull()
+    return F.coalesce(alone & (F.size(member) == 1) & strict, F.lit(False))
+
+
 def parse(raw: Column | str, schema: str) -> Column:
-    """``from_json`` with a corrupt-record field (``_corrupt``) in ``schema``."""
-    return F.from_json(_as_col(raw), schema, _OPTIONS)
+    """``from_json`` with a corrupt-record field (``_corrupt``) in ``schema``; null when not valid JSON."""
+    return F.when(is_valid_json(raw), F.from_json(_as_col(raw), schema, _OPTIONS))
 
 
 def read_ok(parsed: Column) -> Column:
@@ -33,14 +46,7 @@ def read_ok(parsed: Column) -> Column:
 
 def valid_json(parsed: Column, raw: Column | str) -> Column:
     """Whether the text is valid JSON of any shape, top-level arrays included."""
-    return F.when(read_ok(parsed), F.lit(True)).otherwise(
-        F.try_parse_json(_as_col(raw)).isNotNull()
-    )
-
-
-def is_valid_json(raw: Column | str) -> Column:
-    """Validity of JSON text of any shape, for payloads without a fixed schema."""
-    return F.try_parse_json(_as_col(raw)).isNotNull()
+    return parsed.isNotNull() | is_valid_json(raw)
 
 
 def to_long(c: Column) -> Column:

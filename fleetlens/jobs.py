@@ -34,8 +34,6 @@ ONE_HOUR = timedelta(hours=1)
 HISTORY_KIND = PROCESSORS_HISTORY
 HISTORY_METRIC = "flowFilesOut"
 HISTORY_SPAN = FIVE_MINUTES
-# Width of the wide history chart: the most frequent component names.
-WIDE_SERIES = 10
 # Flow-status counter charted by the node trend job.
 NODE_METRIC = "activeThreadCount"
 
@@ -256,9 +254,12 @@ def bulletin_trend_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _log_inputs(spark: SparkSession, root: str):
-    lf, inst = tables.log_files(spark, root), tables.instances(spark, root)
-    lo, hi = history_window(logfiles.log_events(lf), "_time")
-    return lf, inst, lo, hi
+    """The log records, stored so that the files are parsed once, and their range."""
+    path = new_run_dir(spark, "log-records")
+    logfiles.log_events(tables.log_files(spark, root)).write.parquet(path)
+    records = spark.read.parquet(path)
+    lo, hi = history_window(records, "_time")
+    return records, tables.instances(spark, root), lo, hi
 
 
 def log_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -361,21 +362,10 @@ def history_trend_connected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_trend_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The history trend with one column for each of the most frequent names."""
+    """The history trend with one column for each component name."""
     ev = tables.telemetry(spark, root)
     lo, hi = _ingest_window(ev)
-    vals = history.snapshot_values(ev, hi, HISTORY_KIND, HISTORY_METRIC, lookback=hi - lo)
-    top = (
-        vals.where(F.col("name").isNotNull())
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), F.asc("name"))
-        .limit(WIDE_SERIES)
-    )
-    names = [r["name"] for r in top.collect()]
-    return history.history_trend_wide(
-        ev, hi, HISTORY_KIND, HISTORY_METRIC, names, span=HISTORY_SPAN, lookback=hi - lo
-    )
+    return history.history_trend_wide(ev, hi, HISTORY_KIND, HISTORY_METRIC, span=HISTORY_SPAN, lookback=hi - lo)
 
 
 # ------------------------------------------------------------------ nodes
@@ -458,12 +448,20 @@ def stream_bulletin_counts(spark: SparkSession, root: str) -> DataFrame:
     return _append_and_read(spark, live.bulletin_counts(_telemetry_stream(spark, root)), "stream-bulletin-counts")
 
 
+def _update_and_read(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    run = new_run_dir(spark, name)
+    runner.run(runner.to_updates(df, f"{run}/out", f"{run}/checkpoint"))
+    return runner.read_updates(spark, f"{run}/out", df.schema, keys)
+
+
 def stream_bulletins_trailing(spark: SparkSession, root: str) -> DataFrame:
-    return _append_and_read(spark, live.trailing_bulletins(_telemetry_stream(spark, root)), "stream-trailing")
+    counts = live.trailing_bulletins(_telemetry_stream(spark, root))
+    return _update_and_read(spark, counts, "stream-trailing", ["window_start", "host"])
 
 
 def stream_collector_http_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _append_and_read(spark, live.collector_http_counts(_telemetry_stream(spark, root)), "stream-http")
+    counts = live.collector_http_counts(_telemetry_stream(spark, root))
+    return _update_and_read(spark, counts, "stream-http", ["bucket", "status"])
 
 
 def stream_dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The registry is reduced to one row per exact host string (its smallest
 non-null cluster), so a host listed twice can never multiply event rows.
-That lookup is broadcast only after its row count has been checked against
-``max_broadcast_rows``; a larger registry is joined with a regular shuffle
-join, where adaptive execution splits a hot host's partition.
+Spark broadcasts that lookup while its bytes stay under
+``spark.sql.autoBroadcastJoinThreshold``; a larger registry is joined with a
+shuffle join, where adaptive execution splits a hot host's partition.
 """
 
 from __future__ import annotations
@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.schemas import CONTROLLER_CLUSTER, INTERNAL_INDEX, STANDALONE
 
-# A lookup row is a host, a cluster and a flag: ~100 bytes.  Two million rows
-# stay well under the memory an executor gives a broadcast relation.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _REG = "_registered"
 _LOOKUP_CLUSTER = "_registry_cluster"
 
 
-def cluster_lookup(instances: DataFrame) -> DataFrame:
+def registry(instances: DataFrame) -> DataFrame:
     """``(host, _registry_cluster, _registered)``: one row per distinct non-null host."""
     return (
         instances.where(F.col("host").isNotNull())
@@ -32,23 +28,6 @@ def cluster_lookup(instances: DataFrame) -> DataFrame:
     )
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def registry(instances: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The lookup of :func:`cluster_lookup`, broadcast when its size allows.
-
-    The lookup has at most as many rows as the registry, so the registry's
-    own row count is the bound checked; counting it needs no shuffle.
-    """
-    lookup = cluster_lookup(instances)
-    n = instances.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def registry_cluster(
     events: DataFrame, lookup: DataFrame, out: str = "cluster", exclude: Column | None = None
 ) -> DataFrame:

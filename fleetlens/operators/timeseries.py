@@ -51,6 +51,14 @@ def with_bucket_grid(series: DataFrame, start: datetime, end: datetime, span: ti
     return series.withColumn("bucket", F.explode(F.transform(seq, lambda us: F.timestamp_micros(us))))
 
 
+def _matched(grid: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Grid rows with the value ``_v`` of their bucket and series; a null key is a series too."""
+    names = ["bucket", *keys]
+    known = known.select(F.col("_v"), *[F.col(k).alias(f"_known_{k}") for k in names])
+    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in names]
+    return grid.join(known, same, "left").drop(*[f"_known_{k}" for k in names])
+
+
 def fill_gaps(
     counts: DataFrame,
     keys: Sequence[str],
@@ -69,8 +77,8 @@ def fill_gaps(
     if series is None:
         series = counts.select(*keys).distinct()
     grid = with_bucket_grid(series, start, end, span)
-    out = grid.join(counts, on=["bucket", *keys], how="left")
-    return out.select("bucket", *keys, F.coalesce(F.col(col), F.lit(value)).alias(col))
+    out = _matched(grid, counts.select("bucket", *keys, F.col(col).alias("_v")), keys)
+    return out.select("bucket", *keys, F.coalesce(F.col("_v"), F.lit(value)).alias(col))
 
 
 def level_columns(level_col: str, levels: Sequence[str], ignore_case: bool = False) -> list:
@@ -104,13 +112,14 @@ def wide_counts(
     return rows.groupBy("bucket").agg(*level_columns(level_col, levels, ignore_case))
 
 
-def to_wide(long: DataFrame, series_col: str, series: Sequence[str], value: str = "value") -> DataFrame:
+def to_wide(long: DataFrame, series_col: str, series: Sequence[str] | None = None, value: str = "value") -> DataFrame:
     """Spread a long ``(bucket, series, value)`` frame into one column per series.
 
-    The width is the explicit ``series`` list, so the result schema never
-    depends on the data.
+    An explicit ``series`` list fixes the result's schema.  Without one every
+    series gets its column, and Spark raises an error if there are more than
+    ``spark.sql.pivotMaxValues``.
     """
-    return long.groupBy("bucket").pivot(series_col, list(series)).agg(F.first(value))
+    return long.groupBy("bucket").pivot(series_col, None if series is None else list(series)).agg(F.first(value))
 
 
 def connect_gaps(
@@ -131,7 +140,7 @@ def connect_gaps(
     series = values.select(key).distinct()
     grid = with_bucket_grid(series, start, end, span)
     known = values.select("bucket", key, F.col("value").alias("_v"))
-    g = grid.join(known, on=["bucket", key], how="left")
+    g = _matched(grid, known, [key])
     t = F.unix_micros("bucket").cast("double")
     g = g.withColumn("_t", t).withColumn("_tv", F.when(F.col("_v").isNotNull(), F.col("_t")))
     # Both neighbours come from running frames (start of partition to the

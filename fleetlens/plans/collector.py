@@ -27,7 +27,7 @@ ONE_HOUR = timedelta(hours=1)
 # parts of a response note.
 SEVERITY_PATTERN = r"(?i)([A-Za-z0-9_]+)\s+nifi log"
 RUN_ID_PATTERN = r'pid="([^"]*)"'
-STATUS_CODE_PATTERN = r"(?i)status_code:\s*(\d+)"
+STATUS_CODE_PATTERN = r"(?i)status_code:\s*(\d*)"
 ELAPSED_PATTERN = r"(?i)response_elapsed:\s*([0-9.eE+-]+)"
 REASON_PATTERN = r"(?i)reason: ([^,]*)"
 URL_PATTERN = r"(?i)url:(.*)$"

@@ -7,7 +7,7 @@ WITH l AS (
 ),
 c AS (
     SELECT make_timestamp(epoch_us(event_time) - (((epoch_us(event_time) % {{span}}) + {{span}}) % {{span}})) AS bucket,
-           TRY_CAST(nullif(regexp_extract(_raw, '(?i)status_code:\s*(\d+)', 1), '') AS INTEGER) AS status_code
+           TRY_CAST(nullif(regexp_extract(_raw, '(?i)status_code:\s*(\d*)', 1), '') AS INTEGER) AS status_code
     FROM l
 )
 SELECT bucket, status_code, CASE WHEN status_code >= 400 THEN 'ERROR' ELSE 'OK' END AS status, count(*)::BIGINT AS count

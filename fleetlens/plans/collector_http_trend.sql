@@ -7,7 +7,7 @@ WITH l AS (
 ),
 c AS (
     SELECT make_timestamp(epoch_us(event_time) - (((epoch_us(event_time) % {{span}}) + {{span}}) % {{span}})) AS bucket,
-           CASE TRY_CAST(nullif(regexp_extract(_raw, '(?i)status_code:\s*(\d+)', 1), '') AS INTEGER)
+           CASE TRY_CAST(nullif(regexp_extract(_raw, '(?i)status_code:\s*(\d*)', 1), '') AS INTEGER)
                 WHEN 200 THEN 'OK' WHEN 404 THEN 'ERROR' END AS status
     FROM l WHERE lower(_raw) LIKE '%status_code%'
 ),

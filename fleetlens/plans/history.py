@@ -175,14 +175,14 @@ def history_trend_wide(
     as_of: datetime,
     kind: str | None,
     metric: str,
-    names: Sequence[str],
+    names: Sequence[str] | None = None,
     hosts: Iterable[str] | None = None,
     ids: Iterable[str] | None = None,
     op: str = "avg",
     span: timedelta = ONE_MINUTE,
     lookback: timedelta = ONE_DAY,
 ) -> DataFrame:
-    """The trend with one column per component name of ``names`` (chart layout)."""
+    """The trend with one column per component name (chart layout): all names, or those given."""
     trend = history_trend(events, as_of, kind, metric, hosts, ids, op, span, lookback)
     return to_wide(trend, "name", names)
 

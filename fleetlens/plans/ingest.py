@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetlens.operators.enrich import enrich, registry, sized_for_broadcast
+from fleetlens.operators.enrich import enrich, registry
 from fleetlens.schemas import LOG_TYPES
 from fleetlens.sources import logfiles, pushed, store
 from fleetlens.sources.registry import load_instances, save_instances
@@ -47,10 +47,9 @@ def ingest_log_files(
     A file already present (same ``source``) is skipped, so a rerun adds nothing.
     """
     done = _stored_sources(spark, path)
-    # Only paths are compared; the set of ingested paths is broadcast when its
-    # size allows, so file contents never move for the comparison.
+    # Only paths are compared; Spark broadcasts the set of ingested paths while it is small.
     new_files = log_files if done is None else log_files.join(
-        sized_for_broadcast(done.withColumnRenamed("source", "path")), on="path", how="left_anti"
+        done.withColumnRenamed("source", "path"), on="path", how="left_anti"
     )
     records = logfiles.log_events(new_files)
     store.write_events(logfiles.as_store_events(records, index), path)

@@ -28,8 +28,12 @@ LOG_LEVELS = ("ERROR", "WARN", "INFO", "DEBUG")
 
 
 def tagged_log_events(log_files: DataFrame, instances: DataFrame) -> DataFrame:
-    """Log events with ``cluster`` from the registry (``standalone`` when unlisted)."""
-    ev = log_events(log_files).withColumn("index", F.lit(None).cast("string"))
+    """Log events with ``cluster`` from the registry (``standalone`` when unlisted).
+
+    ``log_files`` holds landed files, or the records already cut out of them.
+    """
+    records = log_events(log_files) if "content" in log_files.columns else log_files
+    ev = records.withColumn("index", F.lit(None).cast("string"))
     return enrich(ev, registry(instances)).drop("index")
 
 

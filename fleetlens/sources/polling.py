@@ -225,9 +225,13 @@ def poll(
     index: str = "nifi",
     collector_host: str = "collector",
 ) -> DataFrame:
-    """Run every planned request on executors; one task per host at a time."""
+    """Run every planned request on executors; one task per host at a time.
+
+    The number of tasks is given outright, since Spark would merge such small
+    partitions and a few dead servers would then hold up all others.
+    """
     transport = transport or HttpTransport()
-    parts = plan.repartition("host")
+    parts = plan.repartition(max(1, plan.select("host").distinct().count()), "host")
 
     def run(batches):
         return poll_batches(batches, transport, index, collector_host)

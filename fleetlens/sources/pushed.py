@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.jsoncols import is_valid_json
 from fleetlens.schemas import CORRUPT, UNRESOLVED_HOST
 
 ENVELOPE_FIELDS = "time: string, host: string, source: string, sourcetype: string, index: string, event: string"
@@ -26,26 +27,22 @@ _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 def _envelopes(body: Column) -> Column:
     """Array of envelope structs of a body, null when the body is unreadable.
 
-    ``from_json`` stops after the first JSON value of its input, so the whole
-    body is parsed at once only when it is an array; otherwise every non-blank
-    line must be one envelope object, and failing that the body may still be
-    one object spread over several lines.
+    A body is one JSON value (an array or an object), or every line that is not
+    blank is an envelope object.
     """
-    text = F.trim(body)
-    is_array = text.startswith("[")
-    whole = F.from_json(body, BATCH_SCHEMA)
-    lines = F.filter(F.split(body, r"[\r\n]+"), lambda x: F.trim(x) != "")
-    parsed = F.transform(lines, lambda x: F.from_json(x, LINE_SCHEMA, _OPTS))
-    every_line_ok = (F.size(lines) > 0) & F.forall(
-        parsed, lambda p: p.isNotNull() & p.getField(CORRUPT).isNull()
-    )
-    per_line = F.transform(parsed, lambda p: p.dropFields(CORRUPT))
-    one_object = text.startswith("{") & text.endswith("}")
-    return (
-        F.when(is_array, whole)
-        .when(every_line_ok, per_line)
-        .when(one_object & whole.isNotNull(), whole)
-    )
+    text = F.regexp_replace(body, r"^\s+|\s+$", "")
+    whole = (text.startswith("[") | text.startswith("{")) & is_valid_json(text)
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda x: x.rlike(r"\S"))
+    every_line_ok = F.forall(lines, lambda x: x.rlike(r"^\s*\{") & is_valid_json(x))
+    parsed = F.transform(lines, lambda x: F.from_json(x, LINE_SCHEMA, _OPTS).dropFields(CORRUPT))
+    return F.when(whole, F.from_json(text, BATCH_SCHEMA)).when((F.size(lines) > 0) & every_line_ok, parsed)
+
+
+def event_text(event: Column) -> Column:
+    """The event as JSON text.  A string event is read without its quotes, so
+    what is not JSON by itself gets them back."""
+    quoted = F.to_json(F.struct(event.alias("v")))
+    return F.when(event.isNull() | is_valid_json(event), event).otherwise(F.substring(quoted, 6, F.length(quoted) - 6))
 
 
 def epoch_seconds_to_time(text: Column) -> Column:
@@ -79,7 +76,7 @@ def pushed_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) -> Da
         F.coalesce(F.col("e.index"), F.lit(DEFAULT_INDEX)).alias("index"),
         F.col("e.source").alias("source"),
         F.col("e.sourcetype").alias("sourcetype"),
-        F.col("e.event").alias("_raw"),
+        event_text(F.col("e.event")).alias("_raw"),
     )
 
 

@@ -20,25 +20,10 @@ from fleetlens.sources.store import PARTITION_COLUMNS, store_date
 from fleetlens.streaming.runner import LOG_FILES_SCHEMA, PUSHED_FILES_SCHEMA, landed_stream, to_files
 
 
-# Tasks that write one store directory per micro-batch: a busy directory is
-# spread over this many tasks, and gets at most this many files per batch.
-WRITERS_PER_DIRECTORY = 4
-
-
-def salted_by_directory(events: DataFrame, key: list[str], writers: int = WRITERS_PER_DIRECTORY) -> DataFrame:
-    """Rows grouped by store directory plus a salt from ``key`` before a file sink.
-
-    Adaptive rebalancing is not available to streams, so without this every
-    task writes a file into every directory it touches.  The salt splits a
-    hot directory over ``writers`` tasks and caps its files per micro-batch.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(writers))
-    return events.repartition(*[F.col(c) for c in PARTITION_COLUMNS], salt)
-
-
 def _store_layout(events: DataFrame) -> DataFrame:
-    out = events.select(*ENVELOPE_COLUMNS).withColumn("date", store_date())
-    return salted_by_directory(out, ["source", "_seq"])
+    """Store columns and date.  Each task writes what it parsed: a landed file
+    holds few sourcetypes and dates, so a task touches few directories."""
+    return events.select(*ENVELOPE_COLUMNS).withColumn("date", store_date())
 
 
 def ingest_logs(
@@ -76,9 +61,7 @@ def ingest_pushed(
         return landed_stream(spark, landing, PUSHED_FILES_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
 
     events = pushed.pushed_events(src(), input_name).withColumn("date", store_date())
-    q1 = to_files(
-        salted_by_directory(events, ["path", "position"]), store, f"{checkpoint}/events", PARTITION_COLUMNS, available_now
-    )
+    q1 = to_files(events, store, f"{checkpoint}/events", PARTITION_COLUMNS, available_now)
     q2 = to_files(pushed.quarantine(src()), quarantine, f"{checkpoint}/quarantine", (), available_now)
     return q1, q2
 

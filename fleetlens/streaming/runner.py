@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.schemas import ENVELOPE
 
@@ -95,6 +96,28 @@ def to_snapshot(
     return _trigger(w, available_now, interval).start()
 
 
+def to_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Update-mode stream: each micro-batch writes the rows it changed to a folder of its own.
+
+    Open windows are visible at once.  A replayed micro-batch overwrites its
+    folder, so a restart repeats nothing; :func:`read_updates` gives the state.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(w, available_now, interval).start()
+
+
+def read_updates(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of every key written by :func:`to_updates`."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
+    values = [c for c in schema.names if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"newest.{c}") for c in schema.names])
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``available_now`` query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -100,14 +100,3 @@ def test_ingest_range_prunes_only_under_a_lateness_bound(spark, tmp_path):
     want = ev_all.where((ev_all["_ingest_time"] >= start) & (ev_all["_ingest_time"] < end)).count()
     assert plain.count() == want
     assert pruned.count() == want
-
-
-def test_spread_only_widens_small_inputs(spark):
-    files = tables.read_table(spark, data_dir("sf0.001"), "log_files")
-    cores = spark.sparkContext.defaultParallelism
-    wide = tables.spread(files, "path")
-    if files.rdd.getNumPartitions() < cores:
-        assert wide.rdd.getNumPartitions() == cores
-    assert sorted(r["path"] for r in wide.collect()) == sorted(r["path"] for r in files.collect())
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert tables.spread(many, "id") is many

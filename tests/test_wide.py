@@ -15,7 +15,7 @@ def test_history_trend_wide_equals_long_trend(spark):
     long = {(r["bucket"], r["name"]): r["value"] for r in jobs.history_trend(spark, root).collect()}
     wide = jobs.history_trend_wide(spark, root)
     names = wide.columns[1:]
-    assert wide.columns[0] == "bucket" and 0 < len(names) <= jobs.WIDE_SERIES
+    assert wide.columns[0] == "bucket" and set(names) == {str(n) if n is not None else "null" for _, n in long}
     rows = wide.collect()
     assert {r["bucket"] for r in rows} == {b for b, _ in long}
     for r in rows:
