@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import stored, training_sample
 
 BUCKETS = 1 << 14
-#: Rows of each label that the model of good text is fitted on, at most.
+#: Rows of each label that the model of good text is fitted on, about.
 ROWS_PER_LABEL = 20_000
 #: Share of all documents that the sample keeps.
 KEEP = 0.85

@@ -6,7 +6,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_run_dir
@@ -36,16 +36,26 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def training_sample(labelled: DataFrame, label: str, rows: int) -> DataFrame:
-    """doc_id and ``label`` of at most ``rows`` rows for each label, by hash order.
+def even_sample(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of each label, or all where there are fewer.
 
-    The result is small enough to broadcast: its size depends on ``rows`` and
+    A row is kept by a hash of its key, so reruns agree and no task has to see
+    all rows of a label.
+    """
+    counts = rows.groupBy(F.col(label).alias("of")).agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30))
+    kept = place * F.col("rows") < F.lit(size << 30)
+    return rows.join(counts, F.col(label) == F.col("of")).filter(kept).select(rows.columns)
+
+
+def training_sample(labelled: DataFrame, label: str, size: int) -> DataFrame:
+    """doc_id and ``label`` of about ``size`` training rows of each label.
+
+    The result is small enough to broadcast: its size depends on ``size`` and
     the number of labels alone.
     """
     known = labelled.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id")
-    ranked = known.select("doc_id", label, F.row_number().over(order).alias("place"))
-    return ranked.filter(F.col("place") <= rows).drop("place")
+    return even_sample(known.select("doc_id", label), label, "doc_id", size)
 
 
 def span_list(spans: str, kinds: tuple[str, ...]) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.text import held_out, training_sample
 
-#: Training rows of each label.
+#: Training rows of each label, about.
 ROWS_PER_LABEL = 6000
 #: Letters of a word beginning.
 SHORTEST, LONGEST = 3, 9
