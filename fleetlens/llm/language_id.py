@@ -119,13 +119,14 @@ def identify_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_L
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [ngram_counts(t) for t in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"].astype(object), "found": [f for f, _ in found], "counts": [c for _, c in found]})
+            packed = {"found": [f.astype("<i4").tobytes() for f, _ in found], "counts": [c.astype("<i4").tobytes() for _, c in found]}
+            yield pd.DataFrame({"lang": batch["lang"].astype(object), **packed})
 
     learned = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("at"))
-    rows = learned.sort("at").select("lang", "text").mapInPandas(vectors, "lang string, found array<int>, counts array<double>").collect()
+    rows = learned.sort("at").select("lang", "text").mapInPandas(vectors, "lang string, found binary, counts binary").collect()
     rows = [r for r in rows if r.found]
     names = sorted({r.lang for r in rows})
-    data = [(f := np.array(r.found), weighted(f, np.array(r.counts), idf), names.index(r.lang)) for r in rows]
+    data = [(f := np.frombuffer(r.found, "<i4"), weighted(f, np.frombuffer(r.counts, "<i4"), idf), names.index(r.lang)) for r in rows]
     data = [data[i] for i in np.random.default_rng(0).permutation(len(data))]
     fitted, rest = data[len(data) // 5 :], data[: len(data) // 5]
     w = train(fitted, len(names)) if names else np.zeros((BUCKETS, 1))
