@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import utc
-from fleetlens.plans import bulletins, collector, history, ingest, logs, nodes, overview, sqlref
+from fleetlens.plans import bulletins, collector, history, incidents, ingest, logs, nodes, overview, sqlref
 from fleetlens.operators import parsing
 from fleetlens.operators.enrich import registry
 from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTICS
@@ -405,6 +405,32 @@ def disk_threshold_events(spark: SparkSession, root: str) -> DataFrame:
     return nodes.disk_threshold_events(ev, inst, hi, hi - lo, 80.0)
 
 
+# ------------------------------------------------------------------ incidents
+
+
+def server_outages(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return incidents.server_outages(ev, inst, hi, hi - lo)
+
+
+def log_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    lf, inst, lo, hi = _log_inputs(spark, root)
+    return incidents.log_exceptions(lf, inst, hi, hi - lo)
+
+
+def bulletin_log_context(spark: SparkSession, root: str) -> DataFrame:
+    ev, inst = _inputs(spark, root)
+    lo, hi = _ingest_window(ev)
+    return incidents.bulletin_log_context(ev, tables.log_files(spark, root), inst, hi, hi - lo)
+
+
+def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    ev = tables.telemetry(spark, root)
+    lo, hi = _ingest_window(ev)
+    return incidents.poll_coverage(tables.poll_inputs(spark, root), ev, hi, hi - lo)
+
+
 # ------------------------------------------------------------------ streams
 #
 # Each stream job reads the folder as a landing zone, processes everything
@@ -504,7 +530,18 @@ def reference_sql() -> dict[str, str]:
     event = _window_params("telemetry", "coalesce(_time, _ingest_time)")
     logs = _window_params("ev", "_time")
     history = dict(ingest, kind=HISTORY_KIND, metric=HISTORY_METRIC, span=HISTORY_SPAN)
+    log_events = sqlref.Raw(sqlref.render("ingest_log_files"))
     return {
+        "server_outages": sqlref.render("server_outages", timeout=FIVE_MINUTES, **ingest),
+        "log_exceptions": sqlref.render("log_exceptions", log_events=log_events, **logs),
+        "bulletin_log_context": sqlref.render(
+            "bulletin_log_context",
+            bulletins=sqlref.Raw(sqlref.render("parse_bulletins")),
+            log_events=log_events,
+            reach=FIVE_MINUTES,
+            **ingest,
+        ),
+        "poll_coverage": sqlref.render("poll_coverage", plan=sqlref.Raw(sqlref.render("build_poll_plan")), **ingest),
         "fleet_status": sqlref.render("fleet_status", **ingest),
         "cluster_status_rollup": sqlref.render("cluster_status_rollup", **ingest),
         "repository_usage": sqlref.render("repository_usage", **ingest),

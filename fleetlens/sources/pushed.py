@@ -62,14 +62,15 @@ def parse_batches(pushed: DataFrame) -> DataFrame:
     return pushed.withColumn("_envs", _envelopes(F.col("body")))
 
 
-def pushed_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) -> DataFrame:
-    """One event per envelope: ``path, position, _time, _ingest_time, host,
-    index, source, sourcetype, _raw``."""
+def envelope_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) -> DataFrame:
+    """One event per envelope, with the time the envelope states (``event_time``,
+    null if missing or invalid) beside ``_time``, which falls back on the arrival."""
     b = parse_batches(pushed).where(F.col("_envs").isNotNull())
     rows = b.select("path", "arrived_at", F.posexplode("_envs").alias("position", "e"))
     return rows.select(
         "path",
         F.col("position").cast("int").alias("position"),
+        epoch_seconds_to_time(F.col("e.time")).alias("event_time"),
         F.coalesce(epoch_seconds_to_time(F.col("e.time")), F.col("arrived_at")).alias("_time"),
         F.col("arrived_at").alias("_ingest_time"),
         resolve_host(F.col("e.host"), input_name).alias("host"),
@@ -80,6 +81,12 @@ def pushed_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) -> Da
     )
 
 
+def pushed_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) -> DataFrame:
+    """One event per envelope: ``path, position, _time, _ingest_time, host,
+    index, source, sourcetype, _raw``."""
+    return envelope_events(pushed, input_name).drop("event_time")
+
+
 def quarantine(pushed: DataFrame) -> DataFrame:
     """Bodies that cannot be read, as ``path, arrived_at, reason, body``."""
     b = parse_batches(pushed).where(F.col("_envs").isNull())

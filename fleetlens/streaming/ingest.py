@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
-from fleetlens.schemas import ENVELOPE_COLUMNS
+from fleetlens.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from fleetlens.sources import logfiles, pushed
 from fleetlens.sources.store import PARTITION_COLUMNS, store_date
 from fleetlens.streaming.runner import LOG_FILES_SCHEMA, PUSHED_FILES_SCHEMA, landed_stream, to_files
@@ -66,16 +67,23 @@ def ingest_pushed(
     return q1, q2
 
 
+STORED_LOGS = StructType([*ENVELOPE.fields, StructField("date", DateType())])
+STORED_PUSHED = (
+    "path string, position int, _time timestamp, _ingest_time timestamp, host string, index string,"
+    " source string, sourcetype string, _raw string, date date"
+)
+
+
 def stored_pushed_events(spark: SparkSession, store: str) -> DataFrame:
     """The pushed envelopes as written by :func:`ingest_pushed`."""
-    return spark.read.parquet(store).select(
+    return spark.read.schema(STORED_PUSHED).parquet(store).select(
         "path", "position", "_time", "_ingest_time", "host", "index", "source", "sourcetype", "_raw"
     )
 
 
 def stored_log_events(spark: SparkSession, store: str) -> DataFrame:
     """Log records as written by :func:`ingest_logs`, with ``line`` and ``level``."""
-    s = spark.read.parquet(store)
+    s = spark.read.schema(STORED_LOGS).parquet(store)
     level = F.nullif(F.regexp_extract("_raw", logfiles.LEVEL_AFTER_TIME, 1), F.lit(""))
     return s.select(
         "source", F.col("_seq").alias("line"), "host", "sourcetype", "_time", "_ingest_time", level.alias("level"), "_raw"
