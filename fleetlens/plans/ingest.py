@@ -3,13 +3,15 @@ pushed batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.operators.enrich import enrich, registry
 from fleetlens.schemas import LOG_TYPES
-from fleetlens.sources import logfiles, pushed, store
+from fleetlens.sources import logfiles, polling, pushed, store
 from fleetlens.sources.registry import load_instances, save_instances
 
 
@@ -85,3 +87,15 @@ def ingest_pushed_batches(
     store.write_events(pushed.as_store_events(events), path)
     pushed.quarantine(pushed_files).write.mode("append").parquet(quarantine_path)
     return events
+
+
+def poll_servers(
+    requests: DataFrame, path: str, answers_path: str, session: Callable[[dict], polling.Response] | None = None
+) -> DataFrame:
+    """Send every planned request once, append response events and collector log
+    lines to the store, and return the answers, kept at ``answers_path``."""
+    fetched = polling.fetch(requests, session)
+    fetched.write.parquet(answers_path)
+    answers = requests.sparkSession.read.schema(fetched.schema).parquet(answers_path)
+    store.write_events(polling.as_events(answers), path)
+    return answers

@@ -2,16 +2,21 @@
 
 :func:`poll_plan` expands the polling inputs into one row per request: the
 switched endpoints plus one status-history request per watched component id.
-:func:`poll` runs the plan on executors, partitioned by host so that each
-server is polled by one task at a time, and yields response events and
-collector log lines.  The HTTP client is a small transport object; secrets
-are never written to rows or log lines.
+:func:`fetch` runs the requests on executors, partitioned by host so that each
+server is polled by one task at a time, and gives one answer per request;
+:func:`as_events` turns answers into response events and collector log lines.
+Servers that require a login get a token, renewed once after a 401.  Tokens and
+passwords are never written to rows or log lines.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
+import urllib.error
+import urllib.parse
+import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.schemas import (
     COLLECTOR_LOG,
+    ENVELOPE_COLUMNS,
     FLOW_STATUS,
     HISTORY_TYPES,
     INTERNAL_INDEX,
@@ -35,6 +41,7 @@ from fleetlens.schemas import (
 DEFAULT_INTERVAL = 60
 HTTP_TIMEOUT_SECONDS = 30
 COLLECTOR_SOURCE = "collector"
+LOGIN_PATH = "/access/token"
 
 # Switched endpoints: input column, REST path and sourcetype of the response.
 SWITCHED_ENDPOINTS = (
@@ -69,8 +76,8 @@ def _component_request(prefix: str, suffix: str, sourcetype: str):
     return build
 
 
-def poll_plan(inputs: DataFrame) -> DataFrame:
-    """One row per REST request of each input per poll."""
+def planned_requests(inputs: DataFrame) -> DataFrame:
+    """The poll plan, with the address where each input logs in (``login_url``)."""
     base = F.regexp_replace(F.col("api_url"), "/+$", "")
     null_id = F.lit(None).cast("string")
     requests = [
@@ -99,58 +106,91 @@ def poll_plan(inputs: DataFrame) -> DataFrame:
         "component_id",
         "auth_type",
         "interval",
+        F.concat(F.col("_base"), F.lit(LOGIN_PATH)).alias("login_url"),
     )
 
 
+def poll_plan(inputs: DataFrame) -> DataFrame:
+    """One row per REST request of each input per poll."""
+    return planned_requests(inputs).select(*PLAN_COLUMNS)
+
+
 @dataclass
 class Response:
     status: int | None
     body: str | None
-    elapsed: float
+    elapsed: float | None
     reason: str | None = None
 
 
-class HttpTransport:
-    """GET with a timeout; ``bearer`` auth sends the token of ``token_provider``.
+class HttpClient:
+    """Sends one request and waits at most ``timeout`` seconds for its answer.
 
-    A 401 makes the transport fetch a new token once and retry with it.  TLS
-    certificates are verified.
+    ``credentials`` gives the user name and password of an input by its name, so
+    that they can come from a secret store on the executor.  TLS certificates
+    are verified.
     """
 
-    def __init__(self, token_provider: Callable[[str], str | None] | None = None, timeout: float = HTTP_TIMEOUT_SECONDS):
-        self.token_provider = token_provider
+    def __init__(
+        self,
+        credentials: Callable[[str], tuple[str, str]] | None = None,
+        timeout: float = HTTP_TIMEOUT_SECONDS,
+        open_url: Callable = urllib.request.urlopen,
+    ):
+        self.credentials = credentials
         self.timeout = timeout
-
-    def _get(self, url: str, token: str | None) -> Response:
-        import urllib.error
-        import urllib.request
-
-        req = urllib.request.Request(url, headers={"Accept": "application/json"})
+        self.open_url = open_url
+
+    def __call__(self, method: str, url: str, token: str | None, request: dict) -> Response:
+        form = None
+        if method == "POST":
+            if self.credentials is None:
+                return Response(None, None, None, "no credentials")
+            user, password = self.credentials(request["name"])
+            form = urllib.parse.urlencode({"username": user, "password": password}).encode()
+        sent = urllib.request.Request(url, form, {"Accept": "application/json"}, method=method)
         if token:
-            req.add_header("Authorization", f"Bearer {token}")
-        t0 = time.monotonic()
+            sent.add_header("Authorization", f"Bearer {token}")
+        start = time.monotonic()
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as r:
-                body = r.read().decode("utf-8", errors="replace")
-                return Response(r.status, body, time.monotonic() - t0, r.reason)
+            with self.open_url(sent, timeout=self.timeout) as r:
+                return Response(r.status, r.read().decode("utf-8", "replace"), time.monotonic() - start, r.reason)
         except urllib.error.HTTPError as e:
-            return Response(e.code, None, time.monotonic() - t0, str(e.reason))
-        except Exception as e:
-            return Response(None, None, time.monotonic() - t0, type(e).__name__ + ": " + str(e))
+            return Response(e.code, e.read().decode("utf-8", "replace"), time.monotonic() - start, str(e.reason))
+        except (OSError, ValueError, http.client.HTTPException) as e:
+            return Response(None, None, None, type(e).__name__)
+
+
+class Session:
+    """Answers planned requests through ``send``, logging in where an input requires it.
+
+    A token is kept for the later requests of its input.  After a 401 a new one
+    is fetched and the request sent once more.
+    """
+
+    def __init__(self, send: Callable[[str, str, str | None, dict], Response] | None = None, tokens: dict[str, str] | None = None):
+        self.send = send or HttpClient()
+        self.tokens = dict(tokens or {})
+
+    def _log_in(self, request: dict) -> str | None:
+        answer = self.send("POST", request["login_url"], None, request)
+        accepted = answer.status is not None and answer.status < 400
+        self.tokens[request["name"]] = answer.body if accepted else None
+        return self.tokens[request["name"]]
 
     def __call__(self, request: dict) -> Response:
-        needs_token = request.get("auth_type") not in (None, "none")
-        token = self.token_provider(request["name"]) if (needs_token and self.token_provider) else None
-        resp = self._get(request["url"], token)
-        if resp.status == 401 and needs_token and self.token_provider:
-            token = self.token_provider(request["name"])
-            resp = self._get(request["url"], token)
-        return resp
-
-
-POLL_SCHEMA = (
-    "_time timestamp, _ingest_time timestamp, _seq bigint, index string, host string,"
-    " source string, sourcetype string, _raw string"
+        if request["auth_type"] != "basic":
+            return self.send("GET", request["url"], None, request)
+        token = self.tokens[request["name"]] if request["name"] in self.tokens else self._log_in(request)
+        answer = self.send("GET", request["url"], token, request)
+        if answer.status == 401 and (token := self._log_in(request)):
+            answer = self.send("GET", request["url"], token, request)
+        return answer
+
+
+ANSWER_SCHEMA = (
+    "name string, url string, host string, sourcetype string, status_code int, response_elapsed double,"
+    " _raw string, answered_at timestamp, seq bigint, log_line string"
 )
 
 
@@ -160,7 +200,7 @@ def _collector_line(now: datetime, run_id: str, request: dict, resp: Response) -
     if resp.status is None:
         return f"{head} Error request - {resp.reason}"
     if resp.status < 400:
-        return f"{head} Get OK - status_code: {resp.status}, response_elapsed: {resp.elapsed:.6f}, url: {request['url']}"
+        return f"{head} Get OK - status_code: {resp.status}, response_elapsed: {resp.elapsed or 0:.6f}, url: {request['url']}"
     return f"{head} Error HTTP request - status_code: {resp.status}, reason: {resp.reason}, url: {request['url']}"
 
 
@@ -188,52 +228,48 @@ def _event_seq(now: datetime, position: int) -> int:
     return int(now.timestamp() * 1_000_000) * 1000 + position % 1000
 
 
-def poll_batches(
-    batches: Iterator[pd.DataFrame],
-    transport: Callable[[dict], Response],
-    index: str,
-    collector_host: str,
-) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: one response event per successful request, one
-    collector line per request.  History responses keep their last snapshot."""
+def answer_batches(batches: Iterator[pd.DataFrame], session: Callable[[dict], Response]) -> Iterator[pd.DataFrame]:
+    """One answer per request, failed ones included.  History keeps its last snapshot."""
     run_id = str(uuid.uuid4())
     position = 0
-    for pdf in batches:
-        out = []
-        for request in pdf.to_dict("records"):
-            resp = transport(request)
+    for batch in batches:
+        for request in batch.to_dict("records"):
+            resp = session(request)
             now = datetime.now(timezone.utc)
-            path = "/" + request["url"].split("://", 1)[-1].split("/", 1)[-1]
-            if resp.status is not None and resp.status < 400 and resp.body is not None:
-                body = resp.body
-                if request["sourcetype"] in HISTORY_TYPES:
-                    body = keep_last_snapshot_text(body)
-                out.append((now, now, _event_seq(now, position), index, request["host"], path,
-                            request["sourcetype"], body))
-                position += 1
-            out.append(
-                (now, now, _event_seq(now, position), INTERNAL_INDEX, collector_host, COLLECTOR_SOURCE,
-                 COLLECTOR_LOG, _collector_line(now, run_id, request, resp))
-            )
-            position += 1
-        yield pd.DataFrame(out, columns=["_time", "_ingest_time", "_seq", "index", "host", "source", "sourcetype", "_raw"])
-
-
-def poll(
-    plan: DataFrame,
-    transport: Callable[[dict], Response] | None = None,
-    index: str = "nifi",
-    collector_host: str = "collector",
-) -> DataFrame:
-    """Run every planned request on executors; one task per host at a time.
+            body = resp.body
+            if body is not None and request["sourcetype"] in HISTORY_TYPES:
+                body = keep_last_snapshot_text(body)
+            row = [request[c] for c in ("name", "url", "host", "sourcetype")]
+            row += [resp.status, resp.elapsed, body, now, _event_seq(now, position), _collector_line(now, run_id, request, resp)]
+            position += 2
+            # One row at a time, so that a task holds one answer and not those of all its requests.
+            columns = [c.split()[0] for c in ANSWER_SCHEMA.split(",")]
+            yield pd.DataFrame({c: pd.Series([v], dtype=None if c == "answered_at" else object) for c, v in zip(columns, row)})
+
+
+def fetch(requests: DataFrame, session: Callable[[dict], Response] | None = None) -> DataFrame:
+    """Send every planned request (:func:`planned_requests`) from the executors, one task per host at a time.
 
     The number of tasks is given outright, since Spark would merge such small
     partitions and a few dead servers would then hold up all others.
     """
-    transport = transport or HttpTransport()
-    parts = plan.repartition(max(1, plan.select("host").distinct().count()), "host")
+    session = session or Session()
+    parts = requests.repartition(max(1, requests.select("host").distinct().count()), "host")
+    return parts.mapInPandas(lambda batches: answer_batches(batches, session), ANSWER_SCHEMA)
+
 
-    def run(batches):
-        return poll_batches(batches, transport, index, collector_host)
+def as_events(answers: DataFrame, index: str = "nifi", collector_host: str = "collector") -> DataFrame:
+    """Answers in the store's envelope layout: a response event for each that
+    succeeded, and a collector log line for every one."""
+    path = F.concat(F.lit("/"), F.regexp_extract("url", r"^[^:]+://[^/]*/(.*)$", 1))
 
-    return parts.mapInPandas(run, POLL_SCHEMA)
+    def event(seq: Column, index: str, host: Column, source: Column, sourcetype: Column, raw: str) -> Column:
+        values = (F.col("answered_at"), F.col("answered_at"), seq, F.lit(index), host, source, sourcetype, F.col(raw))
+        return F.struct(*[v.alias(c) for v, c in zip(values, ENVELOPE_COLUMNS)])
+
+    response = event(F.col("seq"), index, F.col("host"), path, F.col("sourcetype"), "_raw")
+    line = event(
+        F.col("seq") + 1, INTERNAL_INDEX, F.lit(collector_host), F.lit(COLLECTOR_SOURCE), F.lit(COLLECTOR_LOG), "log_line"
+    )
+    succeeded = (F.col("status_code") < 400) & F.col("_raw").isNotNull()
+    return answers.select(F.inline(F.when(succeeded, F.array(response, line)).otherwise(F.array(line))))
