@@ -36,8 +36,8 @@ from fleetlens.llm.text import stored
 SEED = 42
 #: Members of a node, and nodes of an upper node.
 FAN_OUT = 16
-#: Node pairs compared at once; it bounds a task's memory.
-PAIRS_AT_ONCE = 1 << 14
+#: Node pairs opened at once.  Each has up to FAN_OUT squared pairs below it, which bounds a task's memory.
+PAIRS_AT_ONCE = 1 << 10
 #: Members of a bucket that one task compares with one another.
 CHUNK = 2048
 
@@ -150,10 +150,15 @@ def linked_groups(codes: np.ndarray, buckets: np.ndarray, max_bits: int) -> np.n
     waiting = [(len(levels) - 1, part, part) for part in np.array_split(top, len(top) // PAIRS_AT_ONCE + 1)]
     while waiting:
         depth, a, b = waiting.pop()
-        a, b = _pairs_below(a, b, levels[depth]) if depth else (a, b)
-        depth -= 1
-        if depth < 0:
+        if depth == 0:
             continue
+        lowest, highest = groups.root, groups.root
+        for below in levels[1 : depth + 1]:
+            lowest = np.minimum.reduceat(lowest, below["first"])
+            highest = np.maximum.reduceat(highest, below["first"])
+        known = (lowest[a] == highest[a]) & (lowest[b] == highest[b]) & (lowest[a] == lowest[b])
+        a, b = _pairs_below(a[~known], b[~known], levels[depth])
+        depth -= 1
         level = levels[depth]
         apart = (level["ones"][a] & level["zeros"][b]) | (level["zeros"][a] & level["ones"][b])
         open_ = np.bitwise_count(apart) <= max_bits
@@ -161,12 +166,6 @@ def linked_groups(codes: np.ndarray, buckets: np.ndarray, max_bits: int) -> np.n
         if depth == 0:
             groups.join(a, b)
             continue
-        lowest, highest = groups.root, groups.root
-        for below in levels[1 : depth + 1]:
-            lowest = np.minimum.reduceat(lowest, below["first"])
-            highest = np.maximum.reduceat(highest, below["first"])
-        known = (lowest[a] == highest[a]) & (lowest[b] == highest[b]) & (lowest[a] == lowest[b])
-        a, b = a[~known], b[~known]
         for part in range(0, len(a), PAIRS_AT_ONCE):
             waiting.append((depth, a[part : part + PAIRS_AT_ONCE], b[part : part + PAIRS_AT_ONCE]))
     return groups.root
