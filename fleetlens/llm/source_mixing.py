@@ -15,7 +15,8 @@ made up by a few documents of each size class, largest first.
 Defined cases: a null or blank text has size 0 and is taken 0 words; null
 sources form one source, ordered last; a source without words has target 0;
 equal documents are rounded apart by their ``doc_id``; repeated rows are taken
-alike; an empty table gives an empty result.
+alike, and rows that share only their ``doc_id`` each by their own size and
+source; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -117,7 +118,11 @@ def _rounded(sized: DataFrame, tilts: DataFrame, max_repeat: int) -> DataFrame:
 
 
 def _corrections(rounded: DataFrame, max_repeat: int) -> DataFrame:
-    """moved_id and change: copies to add or drop so that sources meet their targets."""
+    """Copies to add or drop (``change``) so that sources meet their targets.
+
+    A document is named by moved_id, moved_source and moved_size, as a
+    ``doc_id`` alone may stand for several.
+    """
     got = rounded.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("words"))
     helper = F.struct("size", "doc_id", "copies")
     helpers = (
@@ -129,20 +134,20 @@ def _corrections(rounded: DataFrame, max_repeat: int) -> DataFrame:
     )
     start = F.struct(
         (F.col("target") - F.col("words")).alias("missing"),
-        F.array().cast("array<struct<moved_id:bigint,change:int>>").alias("moves"),
+        F.array().cast("array<struct<moved_id:bigint,moved_size:bigint,change:int>>").alias("moves"),
     )
 
     def settle(state: Column, h: Column) -> Column:
         wanted = F.round(state["missing"] / h["size"]).cast("int")
         change = F.greatest(-h["copies"], F.least(max_repeat - h["copies"], wanted))
-        move = F.struct(h["doc_id"].alias("moved_id"), change.alias("change"))
+        move = F.struct(h["doc_id"].alias("moved_id"), h["size"].alias("moved_size"), change.alias("change"))
         return F.struct(
             (state["missing"] - change * h["size"]).alias("missing"),
             F.when(change != 0, F.concat(state["moves"], F.array(move))).otherwise(state["moves"]).alias("moves"),
         )
 
-    settled = got.join(helpers, same_source("of")).select(F.aggregate("helpers", start, settle)["moves"].alias("moves"))
-    return settled.select(F.inline("moves"))
+    moves = F.aggregate("helpers", start, settle)["moves"]
+    return got.join(helpers, same_source("of")).select(F.col("source").alias("moved_source"), F.inline(moves))
 
 
 def copy_counts(documents: DataFrame, sized: DataFrame, max_repeat: int = 2, **shares) -> DataFrame:
@@ -155,9 +160,10 @@ def copy_counts(documents: DataFrame, sized: DataFrame, max_repeat: int = 2, **s
     targets = stored(source_targets(counts, max_repeat=max_repeat, **shares), "source-targets")
     tilts = balanced_tilts(counts, targets, max_repeat)
     moves = stored(_corrections(_rounded(sized, tilts, max_repeat), max_repeat), "copy-corrections")
+    moved = (F.col("doc_id") == F.col("moved_id")) & (F.col("size") == F.col("moved_size")) & same_source("moved_source")
     return (
         _rounded(documents, tilts, max_repeat)
-        .join(moves, F.col("doc_id") == F.col("moved_id"), "left")
+        .join(moves, moved, "left")
         .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
     )
 

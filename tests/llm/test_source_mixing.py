@@ -59,3 +59,10 @@ def test_documents_repeat_as_the_sizes_say(docs):
         words[r.doc_id] = words.get(r.doc_id, 0) + len((r.text or "").split())
     assert words == {r.doc_id: r.taken for r in mix_sizes(small).collect() if r.taken}
     assert mix_documents(small.limit(0)).count() == 0
+
+
+def test_rows_sharing_a_key_are_taken_by_their_own_size(docs):
+    shared = docs.withColumn("doc_id", docs.doc_id % 5)
+    rows = mix_sizes(shared).collect()
+    assert len(rows) == shared.count()
+    assert all(0 <= r.taken <= 2 * r.size for r in rows)
