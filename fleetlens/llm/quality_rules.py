@@ -86,6 +86,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
             F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"),
             (size - F.length(F.regexp_replace("text", r"\p{Lu}", ""))).cast("long").alias("n_capitals"),
             F.size("lines").cast("long").alias("n_lines"),
+            F.xxhash64("text").alias("text_hash"),
         )
     )
 
@@ -210,15 +211,17 @@ def document_verdicts(documents: DataFrame, min_rows: int = 100, strictness: flo
         "base_failed",
         (~F.col("base_failed") & ~outlier).alias("kept"),
         F.when(~F.col("base_failed"), scaled).alias("distance"),
+        "text_hash",
     )
 
 
 def keep_good_documents(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without the rejected ones.
 
-    Rows are matched by ``doc_id``; a row without one cannot be matched and is
-    dropped.
+    Rows are matched by ``doc_id`` and text, so rows without a ``doc_id`` and
+    rows that share one are each judged by their own text.
     """
-    verdicts = document_verdicts(documents, **options)
-    good = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept")).filter("kept").select("doc_id")
-    return documents.join(good, "doc_id", "left_semi").select(documents.columns)
+    good = document_verdicts(documents, **options).filter("kept").select("doc_id", "text_hash")
+    own_hash = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    same = documents["doc_id"].eqNullSafe(good["doc_id"]) & (own_hash == good["text_hash"])
+    return documents.join(good, same, "left_semi")

@@ -50,3 +50,11 @@ def test_rejected_documents_go(documents):
     assert good.columns == docs.columns
     assert [r.doc_id for r in good.collect()] == [0]
     assert document_verdicts(docs.limit(0)).count() == 0
+
+
+def test_rows_with_shared_or_missing_keys_are_judged_by_their_own_text(documents):
+    rng = random.Random(3)
+    docs = documents([prose(rng, 60), "too short", prose(rng, 70), None])
+    for key in (F.lit(7), F.lit(None)):
+        shared = docs.withColumn("doc_id", key.cast("long")).withColumn("text_hash", F.lit(0))
+        assert sorted(len(r.text.split()) for r in keep_good_documents(shared).collect()) == [60, 70]
