@@ -51,6 +51,12 @@ def bucket_floor(ts: datetime, span: timedelta) -> datetime:
     return epoch + timedelta(microseconds=us - us % width)
 
 
+def snapped_lookback(end: datetime, lookback: timedelta, unit: timedelta) -> timedelta:
+    """``lookback`` lengthened so that the range before ``end`` starts on a full
+    ``unit``, such as a minute or an hour (UTC)."""
+    return utc(end) - bucket_floor(utc(end) - lookback, unit)
+
+
 def bucket_grid(start: datetime, end: datetime, span: timedelta) -> list[datetime]:
     """Starts of every bucket from the one holding ``start`` to the one holding
     the last instant before ``end``; empty when the range is empty."""

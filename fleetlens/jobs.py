@@ -495,21 +495,13 @@ def stream_dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_status(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-latest")
-    q = runner.to_snapshot(live.latest_status(_telemetry_stream(spark, root)), f"{run}/out", f"{run}/checkpoint")
-    runner.run(q)
-    return spark.read.parquet(f"{run}/out")
+    return _update_and_read(spark, live.latest_status(_telemetry_stream(spark, root)), "stream-latest", ["host"])
 
 
 def stream_liveness(spark: SparkSession, root: str) -> DataFrame:
-    instances = tables.instances(spark, root)
-    run = new_run_dir(spark, "stream-liveness")
     state = live.liveness_state(_telemetry_stream(spark, root))
-    q = runner.to_snapshot(
-        state, f"{run}/out", f"{run}/checkpoint", view=lambda snap: live.liveness_view(snap, instances)
-    )
-    runner.run(q)
-    return spark.read.parquet(f"{run}/out")
+    newest = _update_and_read(spark, state, "stream-liveness", live.LIVENESS_KEYS)
+    return live.liveness_view(newest, tables.instances(spark, root))
 
 
 # ------------------------------------------------------------------ reference SQL

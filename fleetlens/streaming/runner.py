@@ -2,16 +2,14 @@
 
 Sources are folders where Parquet files land (the event table, closed log
 files, pushed batches).  Append-mode results go to a Parquet file sink, which
-with its checkpoint gives exactly-once output across restarts; whole-state
-results (one row per host) are rewritten as a snapshot table after every
-micro-batch.  ``available_now=True`` processes what has landed and stops,
+with its checkpoint gives exactly-once output across restarts; results that
+change as events arrive (open windows, one row per host) are written as
+updates, one folder per micro-batch.  ``available_now=True`` processes what has landed and stops,
 which is how a scheduled job or a test runs a stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,29 +71,6 @@ def to_files(
     return _trigger(w, available_now, interval).start(path)
 
 
-def to_snapshot(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    view: Callable[[DataFrame], DataFrame] | None = None,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Complete-mode stream whose whole result is rewritten at ``path`` after
-    each micro-batch (optionally through ``view``, a batch transformation).
-
-    A replayed micro-batch rewrites the same snapshot, so output stays exact
-    across restarts.
-    """
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        out = view(batch) if view is not None else batch
-        out.write.mode("overwrite").parquet(path)
-
-    w = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(w, available_now, interval).start()
-
-
 def to_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Update-mode stream: each micro-batch writes the rows it changed to a folder of its own.
 

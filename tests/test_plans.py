@@ -4,12 +4,13 @@ directories by date."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from conftest import data_dir
 
 from fleetlens import jobs
+from fleetlens.plans import overview
 from fleetlens.sources import store, tables
 
 REPORTS = (
@@ -79,8 +80,6 @@ def test_store_range_prunes_dates(spark, tmp_path):
 
 
 def test_ingest_range_prunes_only_under_a_lateness_bound(spark, tmp_path):
-    from datetime import timedelta
-
     path = str(tmp_path / "store")
     ev_all = tables.telemetry(spark, data_dir("sf0.001"))
     store.write_events(ev_all, path)
@@ -100,3 +99,14 @@ def test_ingest_range_prunes_only_under_a_lateness_bound(spark, tmp_path):
     want = ev_all.where((ev_all["_ingest_time"] >= start) & (ev_all["_ingest_time"] < end)).count()
     assert plain.count() == want
     assert pruned.count() == want
+
+
+def test_report_over_a_store_range_reads_only_its_dates(spark, tmp_path):
+    path = str(tmp_path / "store")
+    events, instances = tables.telemetry(spark, data_dir("sf0.001")), tables.instances(spark, data_dir("sf0.001"))
+    store.write_events(events, path)
+    end, day = datetime(2024, 3, 7, 18, tzinfo=timezone.utc), timedelta(days=1)
+    near = store.ingest_range(store.read_store(spark, path), end - day, end, max_lateness=7 * day, max_clock_skew=day)
+    report = overview.fleet_status(near, instances, end, day)
+    assert "PartitionFilters: [isnotnull(date" in _plan(report)
+    assert report.count() == overview.fleet_status(events, instances, end, day).count()

@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same, data_dir
 
 from fleetlens import jobs
-from fleetlens.functions.timecols import utc_midnight
+from fleetlens.functions.timecols import snapped_lookback, utc_midnight
 from fleetlens.plans import bulletins, collector, history, logs, overview, sqlref
 from fleetlens.sources import tables
 
@@ -71,3 +71,10 @@ def test_since_midnight_and_last_day(spark, duck, inputs, as_of):
         duck(),
         sqlref.render("collector_http_trend", span=FIVE_MINUTES, **day),
     )
+
+
+def test_a_snapped_range_starts_on_a_full_unit():
+    end = datetime(2024, 3, 8, 12, 2, 30, 1, tzinfo=timezone.utc)
+    assert end - snapped_lookback(end, ONE_HOUR, timedelta(minutes=1)) == datetime(2024, 3, 8, 11, 2, tzinfo=timezone.utc)
+    assert end - snapped_lookback(end, ONE_DAY, ONE_HOUR) == datetime(2024, 3, 7, 12, tzinfo=timezone.utc)
+    assert snapped_lookback(datetime(2024, 3, 8, 12), ONE_HOUR, ONE_HOUR) == ONE_HOUR

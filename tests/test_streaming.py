@@ -92,8 +92,9 @@ def test_liveness_goes_down_on_ticks_when_fleet_is_silent(spark, tmp_path):
         stream = runner.event_stream(spark, str(landing))
         ticks = runner.landed_stream(spark, str(ticks_dir), "tick timestamp")
         state = live.liveness_state(stream, ticks)
-        runner.run(runner.to_snapshot(state, out, ckpt, view=lambda s: live.liveness_view(s, instances)))
-        return spark.read.parquet(out).collect()
+        runner.run(runner.to_updates(state, out, ckpt))
+        newest_state = runner.read_updates(spark, out, state.schema, live.LIVENESS_KEYS)
+        return live.liveness_view(newest_state, instances).collect()
 
     first = run_once()
     as_of = tables.telemetry(spark, data_dir("sf0.001")).agg(F.max("_ingest_time")).first()[0]
