@@ -1,20 +1,19 @@
 """Packing documents into training sequences with related neighbours.
 
-Documents are tokenized, each followed by an end token.  What fills whole
-sequences is cut off at once; the rest of each document waits in an index
-shard.  A shard is a block of consecutive documents of one input partition with
-its own inverted index and BM25 statistics.  Each waiting document in turn
-seeds a sequence: the index returns the unused documents nearest to it, those
-that fit are taken whole, and the nearest of the others is cut to fill the
-window.  When no related document is left, the next unused ones follow.  The
-last tokens of a shard go into sequences whose lengths are powers of two, so no
-sequence needs padding.
+Documents are tokenized once, each followed by an end token.  What fills whole
+sequences is cut off at once; the rest of each document, its tail, is stored.
+Terms are counted over the tails of the whole corpus, and a shuffle brings tails
+that share a rare term into the same shard, wherever they were in the input.  A
+term with more tails than a shard holds is spread evenly over several.
 
-Nothing is shuffled: a task needs the tokens of one shard at a time, and equal
-documents in any number spread over all shards.
+Each tail of a shard in turn seeds a sequence: an inverted index returns the
+unused tails nearest to it by BM25 over its rarest terms.  Those
+that fit are taken whole, and the nearest of the others is cut to fill the
+window.  The next unused tails follow.  The last tokens of a shard go into sequences whose lengths
+are powers of two, so no sequence needs padding.
 
 Defined cases: a null or empty text is its end token alone; repeated rows are
-packed each; ties in score go to the earlier document; an empty table gives an
+packed each; ties in score go to the earlier tail; an empty table gives an
 empty result.  Only ``doc_id`` and ``text`` are read.
 """
 
@@ -22,7 +21,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,16 +30,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import stored
+
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_TOKEN = 0
+TOKENS = 1 + max(SPECIAL_TOKENS.values())
 
 PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
-#: Documents whose remainders share an index shard.
+#: Tails that share an index shard, about.
 SHARD = 4096
+#: Tails that should have a term for it to bring them together.
+PEERS = 32
 #: Rarest terms of a seed that are looked up, and neighbours that are tried.
 QUERY_TERMS = 12
 NEIGHBOURS = 24
@@ -55,10 +60,35 @@ def load_encoding(folder: str | None = None):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+class Terms(NamedTuple):
+    """What BM25 needs to know of all tails: their mean length and each token's weight."""
+
+    mean_length: float
+    idf: np.ndarray
+
+    @classmethod
+    def of(cls, frequency: np.ndarray, tails: int, tokens: int) -> Terms:
+        """From the number of tails that have each token.  The end token, which all have, says nothing."""
+        idf = np.log1p((tails - frequency + 0.5) / (frequency + 0.5))
+        idf[END_TOKEN] = 0
+        return cls(tokens / max(tails, 1), idf)
+
+
+def tail_frequency(tails: Iterable[np.ndarray]) -> np.ndarray:
+    """In how many of ``tails`` each token occurs."""
+    total = np.zeros(TOKENS, np.int64)
+    for tail in tails:
+        total[np.unique(tail)] += 1
+    return total
+
+
 class Shard:
-    """An inverted index over token arrays, with BM25 weights per posting."""
+    """An inverted index over token arrays, with BM25 weights per posting.
+
+    Terms that many tails have are kept as full rows, which add up faster.
+    """
 
-    def __init__(self, tails: list[np.ndarray]):
+    def __init__(self, tails: list[np.ndarray], known: Terms):
         n = len(tails)
         lengths = np.array([len(t) for t in tails])
         keys = np.concatenate([np.asarray(t, np.int64) * n + i for i, t in enumerate(tails)])
@@ -66,35 +96,41 @@ class Shard:
         terms, self.owner = keys // n, keys % n
         self.terms, self.begin, found = np.unique(terms, return_index=True, return_counts=True)
         self.end = self.begin + found
-        self.idf = np.log1p((n - found + 0.5) / (found + 0.5))
-        saturated = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owner] / lengths.mean()))
-        self.weight = saturated * np.repeat(self.idf, found)
-        self.shared = found > 1
-        self.size = n
-
-    def nearest(self, tail: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share rare terms with ``tail``, best first."""
-        at = np.searchsorted(self.terms, np.unique(tail))
-        at = at[self.shared[at]]
-        if len(at) > QUERY_TERMS:
-            at = at[np.argpartition(-self.idf[at], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(at):
-            return at
-        hits = np.concatenate([np.arange(a, b) for a, b in zip(self.begin[at], self.end[at])])
-        scores = np.bincount(self.owner[hits], self.weight[hits], self.size) * unused
-        best = np.argsort(-scores, kind="stable")[:NEIGHBOURS] if self.size <= NEIGHBOURS else _top(scores)
-        return best[scores[best] > 0]
-
-
-def _top(scores: np.ndarray) -> np.ndarray:
-    floor = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS]
-    some = np.flatnonzero(scores >= max(floor, 1e-12))
+        saturated = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owner] / known.mean_length))
+        self.weight = saturated * known.idf[terms]
+        self.size, self.idf = n, known.idf
+        common = found > n / 8
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), n), np.float32)
+        held = np.repeat(self.row, found)
+        self.rows[held[held >= 0], self.owner[held >= 0]] = self.weight[held >= 0]
+
+    def scores(self, tail: np.ndarray) -> np.ndarray:
+        """BM25 of every tail of the shard for the rarest terms of ``tail``, one of them."""
+        asked = np.unique(tail)
+        asked = asked[np.argsort(-self.idf[asked], kind="stable")[:QUERY_TERMS]]
+        at = np.searchsorted(self.terms, asked)
+        total = self.rows[self.row[at][self.row[at] >= 0]].sum(axis=0, dtype=np.float32).astype(float)
+        rare = at[self.row[at] < 0]
+        if len(rare):
+            hits = np.concatenate([np.arange(a, b) for a, b in zip(self.begin[rare], self.end[rare])])
+            total += np.bincount(self.owner[hits], self.weight[hits], self.size)
+        return total
+
+
+def _nearest(scores: np.ndarray) -> np.ndarray:
+    """The next few tails with a score above zero, best first."""
+    floor = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+    some = np.flatnonzero((scores >= floor) & (scores > 0))
     return some[np.argsort(-scores[some], kind="stable")][:NEIGHBOURS]
 
 
-def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of (document, from, to) over all tokens of ``tails``."""
-    shard = Shard(tails)
+def pack_tails(tails: list[np.ndarray], window: int, known: Terms | None = None) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of (tail, from, to) over all tokens of ``tails``.
+
+    ``known`` describes the corpus they come from (default: ``tails`` are all of it).
+    """
+    shard = Shard(tails, known or Terms.of(tail_frequency(tails), len(tails), sum(map(len, tails))))
     at = np.zeros(len(tails), np.int64)
     size = np.array([len(t) for t in tails])
     unused = size > 0
@@ -116,8 +152,8 @@ def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
         pieces: list[tuple[int, int, int]] = []
         seed = following
         room = take(seed, room, pieces)
-        if room:
-            near = shard.nearest(tails[seed], unused)
+        scores = shard.scores(tails[seed]) * unused if room else np.zeros(0)
+        if room and len(near := _nearest(scores)):
             for i in near:
                 if room and size[i] - at[i] <= room:
                     room = take(i, room, pieces)
@@ -131,35 +167,23 @@ def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
         yield pieces
 
 
-def pack_documents(documents: DataFrame, window: int = 1024, tokenizer_folder: str | None = None) -> DataFrame:
-    """The pieces of all documents with their place in the packed sequences.
+def _tokenized(documents: DataFrame, window: int, tokenizer_folder: str | None) -> DataFrame:
+    """Whole sequences, and tails: pieces without a ``sequence_id``.
 
-    ``tokens`` holds a piece's ids as little-endian unsigned 32-bit numbers,
-    ``start`` the number of its document's ids before it, ``offset`` its place
-    in the sequence.
+    ``salt`` is an even number between 0 and 1 from the ``doc_id``, which differs for
+    rows that repeat it one after the other.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(tokenizer_folder)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
-        tails: list[tuple] = []
-
-        def finish() -> None:
-            nonlocal sequence
-            for pieces in pack_tails([t for _, _, t, _ in tails], window):
-                offset = 0
-                for i, a, b in pieces:
-                    doc_id, start, ids, total = tails[i]
-                    rows.append((doc_id, start + a, ids[a:b].tobytes(), total, sequence, offset))
-                    offset += b - a
-                sequence += 1
-            tails.clear()
+        last, repeat = None, 0
 
         def ready() -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset"])
+            out = pd.DataFrame(rows, columns=["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset", "salt"])
             rows.clear()
-            return out.astype({"doc_id": "Int64"})
+            return out.astype({"doc_id": "Int64", "sequence_id": "Int64"})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
@@ -167,17 +191,87 @@ def pack_documents(documents: DataFrame, window: int = 1024, tokenizer_folder: s
                 ids = np.append(ids, END_TOKEN).astype("<u4")
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
-                    rows.append((doc_id, start, ids[start : start + window].tobytes(), len(ids), sequence, 0))
+                    rows.append((doc_id, start, ids[start : start + window].tobytes(), len(ids), sequence, 0, 0.0))
                     sequence += 1
                 if whole < len(ids):
-                    tails.append((doc_id, whole, ids[whole:].copy(), len(ids)))
-                if len(tails) == SHARD:
-                    finish()
+                    number = -1 if doc_id is pd.NA else int(doc_id)
+                    last, repeat = number, repeat + 1 if number == last else 0
+                    salt = (number * 0x9E3779B97F4A7C15 + repeat * 0xD1B54A32D192ED03) % (1 << 64) / (1 << 64)
+                    rows.append((doc_id, whole, ids[whole:].tobytes(), len(ids), None, 0, min(salt, 1 - 1e-9)))
                 if len(rows) >= SHARD:
                     yield ready()
-        if tails:
-            finish()
         if rows:
             yield ready()
 
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(pack, PIECES)
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    return stored(texts.mapInPandas(cut, f"{PIECES}, salt double"), "tokenized")
+
+
+def _counted(tails: DataFrame, count: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum over all tasks of ``count``, one number a token; the driver gets a row a token."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = count(np.frombuffer(t, "<u4") for batch in batches for t in batch["tokens"])
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"token": found, "n": total[found]})
+
+    out = np.zeros(TOKENS, np.int64)
+    for token, n in tails.select("tokens").mapInPandas(partial, "token int, n long").groupBy("token").agg(F.sum("n")).collect():
+        out[token] = n
+    return out
+
+
+def _sharded(tails: DataFrame, frequency: np.ndarray) -> DataFrame:
+    """``tails`` with their ``place`` in an order where those with the same rare term
+    are neighbours, and the ``shard`` that holds it.
+
+    A tail goes by its rarest term that enough others have.
+    """
+    order = np.where(frequency >= PEERS, 1.0, -1.0) / np.maximum(frequency, 1)
+    order[END_TOKEN] = -2
+    rank = np.argsort(np.argsort(order, kind="stable"))
+
+    def term(tail: np.ndarray) -> int:
+        return int(tail[rank[tail].argmax()])
+
+    sizes = _counted(tails, lambda all_tails: np.bincount(np.fromiter(map(term, all_tails), np.int64), minlength=TOKENS))
+    begin = np.cumsum(sizes) - sizes
+
+    @F.pandas_udf("double")
+    def place(tokens: pd.Series, salt: pd.Series) -> pd.Series:
+        terms = np.array([term(np.frombuffer(t, "<u4")) for t in tokens], np.int64)
+        return pd.Series(begin[terms] + salt.to_numpy() * sizes[terms], dtype=float)
+
+    return tails.withColumn("place", place("tokens", "salt")).withColumn("shard", F.floor(F.col("place") / SHARD))
+
+
+def pack_documents(documents: DataFrame, window: int = 1024, tokenizer_folder: str | None = None) -> DataFrame:
+    """The pieces of all documents with their place in the packed sequences.
+
+    ``tokens`` holds a piece's ids as little-endian unsigned 32-bit numbers,
+    ``start`` the number of its document's ids before it, ``offset`` its place
+    in the sequence.
+    """
+    pieces = _tokenized(documents, window, tokenizer_folder)
+    tails = pieces.filter("sequence_id is null")
+    n, tokens = tails.agg(F.count("*"), F.coalesce(F.sum(F.col("doc_tokens") - F.col("start")), F.lit(0))).first()
+    frequency = _counted(tails, tail_frequency)
+    known = Terms.of(frequency, n, tokens)
+
+    def pack(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["place", "doc_id", "start"], kind="stable")
+        # Above the numbers of the whole sequences.
+        sequence = (1 << 62) + (int(shard["shard"].iloc[0]) << 20)
+        ids = [np.frombuffer(t, "<u4") for t in shard["tokens"]]
+        tails = list(zip(shard["doc_id"].astype("Int64"), shard["start"], ids, shard["doc_tokens"]))
+        rows = []
+        for sequence, taken in enumerate(pack_tails(ids, window, known), sequence):
+            offset = 0
+            for i, a, b in taken:
+                doc_id, start, tail, total = tails[i]
+                rows.append((doc_id, start + a, tail[a:b].tobytes(), total, sequence, offset))
+                offset += b - a
+        return pd.DataFrame(rows, columns=["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
+
+    packed = _sharded(tails, frequency).drop("salt").groupBy("shard").applyInPandas(pack, PIECES)
+    return pieces.filter("sequence_id is not null").drop("salt").unionByName(packed)

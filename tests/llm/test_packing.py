@@ -42,3 +42,19 @@ def test_window_is_filled_with_documents_that_share_rare_terms():
     first = next(iter(pack_tails(related, 64)))
     assert [i for i, _, _ in first] == [0, 2, 5]
     assert first[-1] == (5, 0, 4)
+
+
+def test_related_documents_meet_from_all_partitions(documents):
+    topics = ["zebra giraffe antelope", "violin cello trombone", "granite basalt marble", "kettle saucepan ladle"]
+    docs = documents([f" {topics[i // 4 % 4]}" * 60 for i in range(64)])
+
+    def sequences(partitions):
+        found = defaultdict(set)
+        for r in pack_documents(docs.repartitionByRange(partitions, "doc_id")).collect():
+            found[r.sequence_id].add((r.doc_id, r.start))
+        return sorted(map(sorted, found.values()))
+
+    spread = sequences(16)
+    mixed = [s for s in spread if len({i // 4 % 4 for i, _ in s}) > 1]
+    assert len(mixed) <= 4 < len(spread)
+    assert spread == sequences(1)
