@@ -7,9 +7,10 @@ that share a rare term into the same shard, wherever they were in the input.  A
 term with more tails than a shard holds is spread evenly over several.
 
 Each tail of a shard in turn seeds a sequence: an inverted index returns the
-unused tails nearest to it by BM25 over its rarest terms.  Those
+unused tails nearest to it by BM25 over all its terms, a few at a time.  Those
 that fit are taken whole, and the nearest of the others is cut to fill the
-window.  The next unused tails follow.  The last tokens of a shard go into sequences whose lengths
+window.  Only when no unused tail of the shard shares a term with the seed do the
+next ones follow.  The last tokens of a shard go into sequences whose lengths
 are powers of two, so no sequence needs padding.
 
 Defined cases: a null or empty text is its end token alone; repeated rows are
@@ -45,8 +46,7 @@ PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id l
 SHARD = 4096
 #: Tails that should have a term for it to bring them together.
 PEERS = 32
-#: Rarest terms of a seed that are looked up, and neighbours that are tried.
-QUERY_TERMS = 12
+#: Neighbours that the index returns at a time.
 NEIGHBOURS = 24
 K1, B = 1.2, 0.75
 
@@ -98,7 +98,7 @@ class Shard:
         self.end = self.begin + found
         saturated = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owner] / known.mean_length))
         self.weight = saturated * known.idf[terms]
-        self.size, self.idf = n, known.idf
+        self.size = n
         common = found > n / 8
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.rows = np.zeros((common.sum(), n), np.float32)
@@ -106,10 +106,8 @@ class Shard:
         self.rows[held[held >= 0], self.owner[held >= 0]] = self.weight[held >= 0]
 
     def scores(self, tail: np.ndarray) -> np.ndarray:
-        """BM25 of every tail of the shard for the rarest terms of ``tail``, one of them."""
-        asked = np.unique(tail)
-        asked = asked[np.argsort(-self.idf[asked], kind="stable")[:QUERY_TERMS]]
-        at = np.searchsorted(self.terms, asked)
+        """BM25 of every tail of the shard for all terms of ``tail``, one of them."""
+        at = np.searchsorted(self.terms, np.unique(tail))
         total = self.rows[self.row[at][self.row[at] >= 0]].sum(axis=0, dtype=np.float32).astype(float)
         rare = at[self.row[at] < 0]
         if len(rare):
@@ -153,13 +151,14 @@ def pack_tails(tails: list[np.ndarray], window: int, known: Terms | None = None)
         seed = following
         room = take(seed, room, pieces)
         scores = shard.scores(tails[seed]) * unused if room else np.zeros(0)
-        if room and len(near := _nearest(scores)):
+        while room and len(near := _nearest(scores)):
             for i in near:
                 if room and size[i] - at[i] <= room:
                     room = take(i, room, pieces)
             for i in near:
                 if room and unused[i]:
                     room = take(i, room, pieces)
+            scores[near] = 0
         while room:
             while not unused[following]:
                 following += 1

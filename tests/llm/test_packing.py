@@ -58,3 +58,9 @@ def test_related_documents_meet_from_all_partitions(documents):
     mixed = [s for s in spread if len({i // 4 % 4 for i, _ in s}) > 1]
     assert len(mixed) <= 4 < len(spread)
     assert spread == sequences(1)
+
+
+def test_short_related_documents_fill_the_window_before_others():
+    tails = [np.array([7 + i % 2, 100 + i]) for i in range(400)]
+    first = next(iter(pack_tails(tails, 256)))
+    assert len(first) == 128 and all(i % 2 == 0 for i, _, _ in first)
