@@ -14,8 +14,8 @@ expressions.
 Defined cases: a null or empty text has zero words and fails the base rule;
 null languages and sources form their own groups; a group with fewer than
 ``min_rows`` usable documents is judged with the other small groups of its
-language, and if those are too few as well, none of its documents is rejected
-by distance; repeated rows each count and get the same verdict; an empty table
+language, and if those are too few as well, by the estimate over all documents;
+where even all are too few, none is rejected by distance; repeated rows each count and get the same verdict; an empty table
 gives an empty result.  Columns of the input other than those named are not
 read, so their names cannot clash.
 """
@@ -39,6 +39,9 @@ SYMBOLS = "[#*$%&|<>]"
 SPREAD_FLOOR = {"z_length": 0.03, "z_symbols": 0.05, "z_lines": 0.05, "z_repeats": 0.05, "z_capitals": 0.03}
 FEATURES = tuple(SPREAD_FLOOR)
 
+#: The group of all documents; other groups are named by JSON objects.
+EVERYTHING = "all"
+
 
 def text_statistics(documents: DataFrame) -> DataFrame:
     """doc_id, lang, source and the counts of each whole text.
@@ -160,7 +163,8 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> Da
     params = stored(_cholesky(start.select("grp", *[c.alias(k) for k, c in cols.items()])), "robust-start")
     for _ in range(steps):
         near = _near(rows, params)
-        cut = near.groupBy("grp").agg(F.percentile_approx("d2", share).alias("cut"))
+        # Stored, their size is known, and Spark can broadcast them.
+        cut = stored(near.groupBy("grp").agg(F.percentile_approx("d2", share).alias("cut")), "robust-cut")
         kept = near.join(cut, "grp").filter(F.col("d2") <= F.col("cut"))
         means = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
         covs = [
@@ -173,11 +177,11 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> Da
     return params.join(middle, "grp")
 
 
-def document_verdicts(documents: DataFrame, min_rows: int = 100, strictness: float = 8.0) -> DataFrame:
+def document_verdicts(documents: DataFrame, min_rows: int = 100, strictness: float = 3.09) -> DataFrame:
     """Statistics, base rule and verdict of every document.
 
     ``strictness`` is the standard-normal quantile whose chi-square
-    counterpart bounds the accepted squared distance.
+    counterpart bounds the accepted squared distance; the default is that of 99.9 %.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     stats = stored(
@@ -190,11 +194,18 @@ def document_verdicts(documents: DataFrame, min_rows: int = 100, strictness: flo
         F.struct("lang", F.when(F.col("group_rows") >= min_rows, F.struct("source")).alias("of")).alias("grp"),
         F.col("lang").alias("own_lang"),
         F.col("source").alias("own_source"),
+        "group_rows",
     ).withColumn("grp", F.to_json("grp", {"ignoreNullFields": "false"}))
+    own = stored(own, "group-sizes")
+    enough = own.groupBy("grp").agg(F.sum("group_rows").alias("n_fit")).filter(F.col("n_fit") >= min_rows)
+    own = own.join(enough, "grp", "left").withColumn("grp", F.when(F.col("n_fit").isNotNull(), F.col("grp")).otherwise(EVERYTHING))
+    own = own.drop("group_rows", "n_fit")
     same = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
     grouped = stats.join(own, same, "left").drop("own_lang", "own_source")
-    rows = grouped.filter(~F.col("base_failed"))
-    estimates = robust_estimates(rows.select("grp", *FEATURES))
+    rows = grouped.filter(~F.col("base_failed")).select("grp", *FEATURES)
+    if not own.filter(F.col("grp") == EVERYTHING).isEmpty():
+        rows = rows.filter(F.col("grp") != EVERYTHING).unionByName(rows.withColumn("grp", F.lit(EVERYTHING)))
+    estimates = robust_estimates(rows)
     enough = rows.groupBy("grp").agg(F.count("*").alias("n_fit")).filter(F.col("n_fit") >= min_rows)
     params = stored(estimates.join(enough, "grp"), "robust-estimates")
     p = len(FEATURES)

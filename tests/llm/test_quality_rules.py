@@ -58,3 +58,19 @@ def test_rows_with_shared_or_missing_keys_are_judged_by_their_own_text(documents
     for key in (F.lit(7), F.lit(None)):
         shared = docs.withColumn("doc_id", key.cast("long")).withColumn("text_hash", F.lit(0))
         assert sorted(len(r.text.split()) for r in keep_good_documents(shared).collect()) == [60, 70]
+
+
+def test_moderate_junk_goes_and_clean_text_stays_in_small_languages_too(documents):
+    rng = random.Random(8)
+
+    def symbols():
+        return " ".join(w + " #" * (i % 4 == 0) for i, w in enumerate(prose(rng, 100).split()))
+
+    def lines():
+        return "\n".join([prose(rng, 8) for _ in range(27)] + ["home about contact"] * 14)
+
+    clean = [(prose(rng, rng.randint(60, 400)), lang, None) for lang, n in (("en", 400), ("fo", 10)) for _ in range(n)]
+    junk = [(make(), lang, None) for lang in ("en", "fo") for make in (symbols, lines) for _ in range(3)]
+    kept = [r.kept for r in document_verdicts(documents(clean + junk)).orderBy("doc_id").collect()]
+    assert sum(kept[:400]) >= 392 and sum(kept[400:410]) >= 9
+    assert not any(kept[410:])
