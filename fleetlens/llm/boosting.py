@@ -75,10 +75,10 @@ def score_column(trees: Sequence[Tree], features: Sequence[Column]) -> Column:
     return _sum(trees, lambda f, cut: features[f] < F.lit(float(cut)), choose, F.lit(0.0))
 
 
-def threshold_for_precision(score: np.ndarray, positive: np.ndarray, negative: np.ndarray, precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of the rows are positive."""
+def threshold_for_recall(score: np.ndarray, positive: np.ndarray, recall: float) -> float:
+    """The highest score from which on at least ``recall`` of the positive rows lie."""
     order = np.argsort(-score, kind="stable")
-    hit, miss = np.cumsum(positive[order]), np.cumsum(negative[order])
-    last = np.append(score[order][1:] != score[order][:-1], True) if len(order) else np.zeros(0, bool)
-    good = np.flatnonzero(last & (hit > 0) & (hit >= precision * (hit + miss)))
-    return float(score[order][good[-1]]) if len(good) else float("inf")
+    hit = np.cumsum(positive[order])
+    if not len(hit) or not hit[-1]:
+        return float("inf")
+    return float(score[order][np.argmax(hit >= recall * hit[-1])])

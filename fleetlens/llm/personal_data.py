@@ -5,12 +5,14 @@ sum) find e-mail addresses, IP addresses, payment cards and phone numbers; these
 spans always count.  A further generator proposes every longer group of digits,
 once as a card and once as a phone number, overlapping the others.  Boosted
 trees judge the proposals by format (digits, groups, brackets) and context (the
-characters around, a telling word before).  They learn from all proposals of
-the corpus: those that a checked span of the same kind covers are the positive
-ones.  What the checks look at (the leading plus, the Luhn sum) is no feature,
-so numbers that are written like checked ones are found without it.  The
-threshold of each kind is the lowest score that keeps the wanted precision on
-the half of the documents the trees have not seen.
+characters around, a telling word before).  Positive examples are the proposals
+that a checked span of the same kind covers; negative ones are those that cannot
+be of the kind: dates, order numbers, versions, parts of longer words, a wrong
+digit count or Luhn sum.  All others are unlabelled and not learned from.  The
+leading plus is no feature, so numbers written like checked ones are found
+without it.  The threshold of each kind keeps the wanted recall of checked spans
+on the half of the documents the trees have not seen; what cannot be of a kind is
+never accepted as it.
 
 Everything is a DataFrame expression over the whole text of a row; no text is
 shuffled.
@@ -28,7 +30,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.boosting import fit_trees, score_cells, score_column, threshold_for_precision
+from fleetlens.llm.boosting import fit_trees, score_cells, score_column, threshold_for_recall
 from fleetlens.llm.text import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -46,9 +48,13 @@ PATTERNS = {
 GUARDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]", "number": r"[0-9](?:[\x20().-]{0,3}[0-9]){6}"}
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
 CUES = r"(?i)(?:phone|mobile|tel|fax|call|fon|card|carte|karte|tarjeta|visa|iban|account|konto|compte|cuenta)\W{0,4}$"
+#: Words before a number that name something else, and forms of dates and spans of years.
+OTHER_CUES = r"(?i)(?:order|invoice|ticket|serial|version|release|isbn|issn|item|article|part|build|bestellung|rechnung|commande|facture|pedido|factura)(?:\s*(?:no|nr|number|id)\b)?\W{0,4}$"
+YEAR = "(?:19|20)[0-9]{2}"
+DATES = rf"^(?:{YEAR}[\x20./-]{{1,3}}(?:{YEAR}$|[0-9]{{1,2}}[./-][0-9]{{1,2}}(?![0-9]))|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-]{YEAR}(?![0-9]))"
 
 FEATURES = ("digits", "groups", "last_group", "brackets", "before", "after", "cue")
-PRECISION = 0.95
+RECALL = 0.95
 
 SPAN = "struct<start:int,rank:int,end:int>"
 
@@ -120,13 +126,21 @@ def _proposal(x: Column, base: Column) -> Column:
         F.least(F.length(digits), F.lit(21)),
         F.least(F.size(groups), F.lit(7)),
         F.least(F.length(F.element_at(groups, -1)), F.lit(9)),
-        F.contains(x["hit"], F.lit("(")).cast("int"),
+        F.contains(x["hit"], F.lit(")")).cast("int"),
         _side(F.right(F.regexp_replace(x["before"], r"[+(]$", ""), F.lit(1))),
         _side(x["after"]),
         x["before"].rlike(CUES).cast("int"),
     )
     named = [v.cast("int").alias(n) for n, v in zip(FEATURES, values)]
-    return F.struct(x["start"].alias("start"), x["end"].alias("end"), covered("card").alias("card"), covered("phone").alias("phone"), *named)
+    in_word = F.right(x["before"], F.lit(1)).rlike(r"[\p{L}_]") | x["after"].rlike(r"[\p{L}_]")
+    other = in_word | x["before"].rlike(OTHER_CUES) | x["hit"].rlike(DATES) | covered("ip")
+    no_card = other | covered("phone") | ~_valid("card", x)
+    no_phone = other | covered("card") | (F.length(digits) > 15)
+    labels = {"card": covered("card"), "phone": covered("phone")}
+    labels |= {"no_card": no_card & ~labels["card"], "no_phone": no_phone & ~labels["phone"]}
+    # A bracket that closes after the first digits opens before them.
+    opened = F.endswith(x["before"], F.lit("(")) & x["hit"].rlike(r"^[0-9]+\)")
+    return F.struct((x["start"] - opened.cast("int")).alias("start"), x["end"].alias("end"), *[v.alias(n) for n, v in labels.items()], *named)
 
 
 def propose_spans(texts: DataFrame) -> DataFrame:
@@ -154,24 +168,23 @@ def fit_judges(proposed: DataFrame) -> dict[str, tuple[list, float]]:
     """
     half = F.pmod(F.xxhash64("key", F.lit("half")), F.lit(2)).alias("half")
     flat = proposed.select(half, F.inline("proposals"))
-    counted = flat.groupBy("half", *FEATURES).agg(
-        F.count("*").alias("n"), *[F.sum(F.col(k).cast("long")).alias(k) for k in ("card", "phone")]
-    )
-    rows = np.array([[*r] for r in counted.orderBy("half", *FEATURES).collect()], dtype=float).reshape(-1, 4 + len(FEATURES))
+    labels = ("card", "no_card", "phone", "no_phone")
+    counted = flat.groupBy("half", *FEATURES).agg(*[F.sum(F.col(k).cast("long")).alias(k) for k in labels])
+    rows = np.array([[*r] for r in counted.orderBy("half", *FEATURES).collect()], dtype=float).reshape(-1, 5 + len(FEATURES))
     seen = rows[:, 0] == 0
-    cells, n = rows[:, 1:-3], rows[:, -3]
+    cells = rows[:, 1:-4]
     judges = {}
-    for k, positive in (("card", rows[:, -2]), ("phone", rows[:, -1])):
-        trees = fit_trees(cells[seen], positive[seen], (n - positive)[seen])
-        unseen = score_cells(trees, cells[~seen])
-        judges[k] = trees, threshold_for_precision(unseen, positive[~seen], (n - positive)[~seen], PRECISION)
+    for k, positive, negative in (("card", rows[:, -4], rows[:, -3]), ("phone", rows[:, -2], rows[:, -1])):
+        known = seen & (positive + negative > 0)
+        trees = fit_trees(cells[known], positive[known], negative[known])
+        judges[k] = trees, threshold_for_recall(score_cells(trees, cells[~seen]), positive[~seen], RECALL)
     return judges
 
 
-def _accepted(trees: list, threshold: float, x: Column) -> Column:
-    """Whether the trees accept a proposal that no base span touches."""
+def _accepted(kind: str, trees: list, threshold: float, x: Column) -> Column:
+    """Whether the trees accept a proposal that can be of the kind and that no base span touches."""
     free = ~F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
-    return free & (score_column(trees, [x[f] for f in FEATURES]) >= threshold)
+    return free & ~x[f"no_{kind}"] & (score_column(trees, [x[f] for f in FEATURES]) >= threshold)
 
 
 def select_spans(proposed: DataFrame, judges: dict[str, tuple[list, float]]) -> DataFrame:
@@ -181,7 +194,7 @@ def select_spans(proposed: DataFrame, judges: dict[str, tuple[list, float]]) ->
         if threshold == float("inf"):
             continue
 
-        accepted.append(_as_spans(F.filter("proposals", partial(_accepted, trees, threshold)), kind))
+        accepted.append(_as_spans(F.filter("proposals", partial(_accepted, kind, trees, threshold)), kind))
     df = proposed.withColumn("more", F.concat(*accepted) if accepted else F.array().cast(f"array<{SPAN}>"))
     # A number accepted as both kinds stays the first of them.
     first = F.filter("more", lambda x: ~F.exists("more", lambda y: (y["start"] == x["start"]) & (y["rank"] < x["rank"])))

@@ -70,6 +70,15 @@ def test_trees_find_numbers_written_like_checked_ones(documents):
     assert all(s.count(":") == 2 for s in rows.values())
 
 
+def test_numbers_without_a_plus_are_found_where_they_are_common(documents):
+    texts = [f"ring +1 ({200 + i}) 555-{1000 + i} today" for i in range(100)]
+    texts += [f"ring ({200 + i}) 555-{1000 + i} today" for i in range(300)]
+    texts += [f"on 2024-03-{10 + i % 20} order 77-{i:03d}000, version 10.{i}.2024.1" for i in range(100)]
+    found = personal_spans(documents(texts)).select("doc_id", span_list("spans", KINDS).alias("s")).orderBy("doc_id").collect()
+    assert all(r.s.startswith("phone:5:") for r in found[:400])
+    assert not any("phone" in r.s or "card" in r.s for r in found[400:])
+
+
 def test_redacted_text_keeps_everything_else(documents):
     docs = documents([None, "", "no data", "🙂 a@b.cc, 10.0.0.1", "a@b.cc"]).withColumn("spans", F.col("source"))
     clean = redact(docs)
