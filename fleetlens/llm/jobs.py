@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
+    byte_pairs,
     importance_sampling,
     language_id,
     near_duplicates,
@@ -103,3 +104,14 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the text they decode to."""
+    ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.token_ids("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded("ids"), 256).alias("decoded_sha256"),
+    )
