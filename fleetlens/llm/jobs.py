@@ -16,6 +16,7 @@ from fleetlens.llm import (
     language_id,
     near_duplicates,
     packing,
+    periodic_runs,
     personal_data,
     quality_rules,
     secret_scan,
@@ -115,3 +116,20 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decoded("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def longest_runs(documents: DataFrame) -> DataFrame:
+    """Per document: number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest")["col2"]).alias("start"),
+        F.col("longest")["length"].alias("length"),
+        (-F.col("longest")["col3"]).alias("period"),
+        F.floor(F.col("longest")["length"] * 1000 / -F.col("longest")["col3"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
