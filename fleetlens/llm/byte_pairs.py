@@ -250,7 +250,8 @@ def token_ids(text: Column | str, folder: str | None = None) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(load_vocabulary(folder).encode(texts.fillna("")))
 
-    return encode(text)
+    # Spark must not encode again for every use of the column.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column | str, folder: str | None = None) -> Column:
