@@ -10,8 +10,9 @@ Each tail of a shard in turn seeds a sequence: an inverted index returns the
 unused tails nearest to it by BM25 over all its terms, a few at a time.  Those
 that fit are taken whole, and the nearest of the others is cut to fill the
 window.  Only when no unused tail of the shard shares a term with the seed do the
-next ones follow.  The last tokens of a shard go into sequences whose lengths
-are powers of two, so no sequence needs padding.
+next ones follow.  Rows with the same ``doc_id``, copies of a document, go into
+different sequences while others can fill them.  The last tokens of a shard go
+into sequences whose lengths are powers of two, so no sequence needs padding.
 
 Defined cases: a null or empty text is its end token alone; repeated rows are
 packed each; ties in score go to the earlier tail; an empty table gives an
@@ -31,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.byte_pairs import load_vocabulary
 from fleetlens.llm.text import stored
 
 #: How the byte-level vocabulary splits a text before merging bytes.
@@ -123,15 +125,22 @@ def _nearest(scores: np.ndarray) -> np.ndarray:
     return some[np.argsort(-scores[some], kind="stable")][:NEIGHBOURS]
 
 
-def pack_tails(tails: list[np.ndarray], window: int, known: Terms | None = None) -> Iterator[list[tuple[int, int, int]]]:
+def pack_tails(
+    tails: list[np.ndarray], window: int, known: Terms | None = None, document: np.ndarray | None = None
+) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (tail, from, to) over all tokens of ``tails``.
 
     ``known`` describes the corpus they come from (default: ``tails`` are all of it).
+    Tails of the same ``document`` (default: none are) share a sequence only where nothing else is left.
     """
+    document = np.arange(len(tails)) if document is None else document
     shard = Shard(tails, known or Terms.of(tail_frequency(tails), len(tails), sum(map(len, tails))))
     at = np.zeros(len(tails), np.int64)
     size = np.array([len(t) for t in tails])
     unused = size > 0
+    free = unused.copy()
+    _, kind, rows = np.unique(document, return_inverse=True, return_counts=True)
+    copied = rows[kind] > 1
     left, following = int(size.sum()), 0
 
     def take(i: int, room: int, pieces: list) -> int:
@@ -140,6 +149,7 @@ def pack_tails(tails: list[np.ndarray], window: int, known: Terms | None = None)
         room -= upto - int(at[i])
         at[i] = upto
         unused[i] = upto < size[i]
+        free[document == document[i] if copied[i] else i] = False
         return room
 
     while left:
@@ -149,16 +159,22 @@ def pack_tails(tails: list[np.ndarray], window: int, known: Terms | None = None)
             following += 1
         pieces: list[tuple[int, int, int]] = []
         seed = following
+        free = unused.copy()
         room = take(seed, room, pieces)
-        scores = shard.scores(tails[seed]) * unused if room else np.zeros(0)
+        scores = shard.scores(tails[seed]) * free if room else np.zeros(0)
         while room and len(near := _nearest(scores)):
             for i in near:
-                if room and size[i] - at[i] <= room:
+                if room and free[i] and size[i] - at[i] <= room:
                     room = take(i, room, pieces)
             for i in near:
-                if room and unused[i]:
+                if room and free[i]:
                     room = take(i, room, pieces)
             scores[near] = 0
+        for i in np.flatnonzero(free) if room else ():
+            if free[i]:
+                room = take(i, room, pieces)
+            if not room:
+                break
         while room:
             while not unused[following]:
                 following += 1
@@ -186,7 +202,10 @@ def _tokenized(documents: DataFrame, window: int, tokenizer_folder: str | None)
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+                try:
+                    ids = encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+                except ValueError:  # its pattern cannot split very long white space
+                    ids = np.frombuffer(load_vocabulary(tokenizer_folder).encode([text])[0], "<u4")
                 ids = np.append(ids, END_TOKEN).astype("<u4")
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
@@ -263,8 +282,10 @@ def pack_documents(documents: DataFrame, window: int = 1024, tokenizer_folder: s
         sequence = (1 << 62) + (int(shard["shard"].iloc[0]) << 20)
         ids = [np.frombuffer(t, "<u4") for t in shard["tokens"]]
         tails = list(zip(shard["doc_id"].astype("Int64"), shard["start"], ids, shard["doc_tokens"]))
+        document = pd.factorize(shard["doc_id"])[0]
+        document = np.where(document < 0, -1 - np.arange(len(shard)), document)
         rows = []
-        for sequence, taken in enumerate(pack_tails(ids, window, known), sequence):
+        for sequence, taken in enumerate(pack_tails(ids, window, known, document), sequence):
             offset = 0
             for i, a, b in taken:
                 doc_id, start, tail, total = tails[i]

@@ -11,7 +11,7 @@ from fleetlens.llm.packing import pack_documents, pack_tails
 
 
 def test_every_token_lies_in_one_gapless_full_sequence(documents):
-    texts = [None, "", "short", "short", "a<|endoftext|>b", "\n\n \t", "Ünïcode 日本 🙂" * 50, "word " * 9000, "x" * 50_000]
+    texts = [None, "", "short", "short", "a<|endoftext|>b", "\n\n \t", "Ünïcode 日本 🙂" * 50, "word " * 9000, "x" * 50_000, " " * 2_000_000 + "b"]
     texts += [f"topic{i % 7} shares its rare words with topic{i % 7}, number {i}. " * (i % 40) for i in range(150)]
     docs = documents(texts).withColumn("sequence_id", F.col("text"))
     rows = pack_documents(docs).collect()
@@ -64,3 +64,14 @@ def test_short_related_documents_fill_the_window_before_others():
     tails = [np.array([7 + i % 2, 100 + i]) for i in range(400)]
     first = next(iter(pack_tails(tails, 256)))
     assert len(first) == 128 and all(i % 2 == 0 for i, _, _ in first)
+
+
+def test_copies_share_a_window_only_where_nothing_else_is_left():
+    tails = [np.arange(100 * (i // 2), 100 * (i // 2) + 60) for i in range(40)]
+    windows = [[i // 2 for i, _, _ in w] for w in pack_tails(tails, 256, document=np.arange(40) // 2)]
+    shared = [k for k, w in enumerate(windows) if len(set(w)) < len(w)]
+    assert len(shared) < 3
+    for k in shared:
+        assert {i for w in windows[k:] for i in w} == set(windows[k])
+    alone = list(pack_tails([np.arange(60)] * 8, 256, document=np.zeros(8)))
+    assert sum(b - a for w in alone for _, a, b in w) == 480
