@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.operators.enrich import enrich, registry
@@ -32,29 +31,17 @@ def load_instance_registry(spark: SparkSession, instances: DataFrame, path: str)
     return load_instances(spark, path)
 
 
-def _stored_sources(spark: SparkSession, path: str) -> DataFrame | None:
-    """Distinct sources of the log records already in the store; None for a new store."""
-    try:
-        s = store.read_store(spark, path)
-    except AnalysisException:
-        return None
-    return s.where(F.col("sourcetype").isin(list(LOG_TYPES))).select("source").distinct()
-
-
 def ingest_log_files(
     spark: SparkSession, log_files: DataFrame, path: str, index: str = logfiles.DEFAULT_INDEX
 ) -> DataFrame:
-    """Append the records of files not yet in the store and return every stored log record.
+    """Append the records of files not yet ingested and return every stored log record.
 
-    A file already present (same ``source``) is skipped, so a rerun adds nothing.
+    The store lists the files of every append, so a rerun reads that list and adds
+    nothing, also after a crash in the middle of an append.
     """
-    done = _stored_sources(spark, path)
-    # Only paths are compared; Spark broadcasts the set of ingested paths while it is small.
-    new_files = log_files if done is None else log_files.join(
-        done.withColumnRenamed("source", "path"), on="path", how="left_anti"
-    )
-    records = logfiles.log_events(new_files)
-    store.write_events(logfiles.as_store_events(records, index), path)
+    new_files = log_files.join(store.ingested_files(spark, path), on="path", how="left_anti")
+    if not new_files.isEmpty():
+        store.write_events(logfiles.as_store_events(logfiles.log_events(new_files), index), path, ingested=new_files)
     return stored_log_records(spark, path)
 
 

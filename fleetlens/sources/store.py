@@ -1,12 +1,14 @@
-"""The event store: Parquet partitioned by ``index``, ``sourcetype`` and ``date``.
+"""The event store: commits of Parquet partitioned by ``index``, ``sourcetype`` and ``date``.
 
 ``date`` is the UTC calendar date of ``_time`` (of ``_ingest_time`` when the
 event time is missing), so a time-range report prunes whole directories
-before it opens a file.  Writes only ever append.
+before it opens a file.  Writes only ever append, each as one commit
+(:mod:`fleetlens.sources.commits`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +18,14 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fleetlens.functions.patterns import match
 from fleetlens.functions.timecols import in_range, utc, utc_date
 from fleetlens.schemas import ENVELOPE, ENVELOPE_COLUMNS, INTERNAL_INDEX
+from fleetlens.sources import commits
 
 PARTITION_COLUMNS = ("index", "sourcetype", "date")
-# Upper bound of rows per written file, so one hot partition never becomes one huge file.
-MAX_RECORDS_PER_FILE = 5_000_000
+STORED = StructType(ENVELOPE.fields + [StructField("date", DateType())])
+
+#: Tables of the store's folder.
+EVENTS = "events"
+INGESTED = "ingested"
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -45,33 +51,42 @@ def store_date() -> Column:
     return utc_date(F.coalesce(F.col("_time"), F.col("_ingest_time")))
 
 
-def write_events(events: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Append events to the store under ``index=/sourcetype=/date=`` directories.
+def write_events(
+    events: DataFrame, path: str, name: str | None = None, ingested: DataFrame | None = None, replaces: Iterable[str] = ()
+) -> str:
+    """Append events to the store as one commit, and return its name.
+
+    A commit that is repeated under the same ``name`` adds nothing.  ``ingested``
+    lists the files (``path``) that the events come from; it is published with them.
+    """
+    tables = {EVENTS: events.select(*ENVELOPE_COLUMNS).withColumn("date", store_date())}
+    if ingested is not None:
+        tables[INGESTED] = ingested.select("path")
+    return commits.commit(events.sparkSession, path, tables, name, {EVENTS: PARTITION_COLUMNS}, replaces)
+
+
+def read_store(spark: SparkSession, path: str, of: Iterable[str] | None = None) -> DataFrame:
+    """Stored events, or those ``of`` some commits, with their partition columns; ``date`` is a date."""
+    return commits.read(spark, path, EVENTS, STORED, of).select(*ENVELOPE_COLUMNS, "date")
+
+
+def ingested_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` of every file whose events are in the store."""
+    return commits.read(spark, path, INGESTED, "path string").select("path")
+
+
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the store with every event once, and read it back.
 
-    Rows are rebalanced on the partition columns first, so each directory gets
-    a few files of the advisory size instead of one small file from every
-    input task; adaptive execution splits a directory that holds a hot
-    server's share into several tasks and merges small ones.
+    Rows that differ in nothing but ``_ingest_time`` are one event, which keeps the least.
+    Readers see the old commits until the new one is published.
     """
-    out = events.select(*ENVELOPE_COLUMNS).withColumn("date", store_date())
-    (
-        out.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("append")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .parquet(path)
-    )
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Stored events with their partition columns; ``date`` is a date."""
-    schema = StructType(ENVELOPE.fields + [StructField("date", DateType())])
-    return (
-        spark.read.schema(schema)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*ENVELOPE_COLUMNS, "date")
-    )
+    old = commits.current(spark, path, EVENTS)
+    files = commits.current(spark, path, INGESTED)
+    same = [c for c in ENVELOPE_COLUMNS if c != "_ingest_time"]
+    once = read_store(spark, path, old).groupBy(*same).agg(F.min("_ingest_time").alias("_ingest_time"))
+    write_events(once, path, ingested=commits.read(spark, path, INGESTED, "path string", files), replaces=old)
+    return read_store(spark, path)
 
 
 def time_range(events: DataFrame, col: str, start: datetime, end: datetime) -> DataFrame:
