@@ -19,7 +19,7 @@ import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -117,10 +117,13 @@ def poll_plan(inputs: DataFrame) -> DataFrame:
 
 @dataclass
 class Response:
+    """An answer; ``earlier`` holds the address and answer of what was sent for it before (logins, refused tokens)."""
+
     status: int | None
     body: str | None
     elapsed: float | None
     reason: str | None = None
+    earlier: tuple[tuple[str, Response], ...] = ()
 
 
 class HttpClient:
@@ -164,44 +167,51 @@ class HttpClient:
 class Session:
     """Answers planned requests through ``send``, logging in where an input requires it.
 
-    A token is kept for the later requests of its input.  After a 401 a new one
-    is fetched and the request sent once more.
+    Every input but those with ``auth_type`` ``none`` does.  A token is kept for the later
+    requests of its input.  After a 401 a new one is fetched and the request sent once more.
     """
 
     def __init__(self, send: Callable[[str, str, str | None, dict], Response] | None = None, tokens: dict[str, str] | None = None):
         self.send = send or HttpClient()
         self.tokens = dict(tokens or {})
 
-    def _log_in(self, request: dict) -> str | None:
+    def _log_in(self, request: dict, earlier: list[tuple[str, Response]]) -> str | None:
         answer = self.send("POST", request["login_url"], None, request)
+        earlier.append((request["login_url"], answer))
         accepted = answer.status is not None and answer.status < 400
         self.tokens[request["name"]] = answer.body if accepted else None
         return self.tokens[request["name"]]
 
     def __call__(self, request: dict) -> Response:
-        if request["auth_type"] != "basic":
+        if request["auth_type"] == "none":
             return self.send("GET", request["url"], None, request)
-        token = self.tokens[request["name"]] if request["name"] in self.tokens else self._log_in(request)
+        earlier: list[tuple[str, Response]] = []
+        known = request["name"] in self.tokens
+        token = self.tokens[request["name"]] if known else self._log_in(request, earlier)
         answer = self.send("GET", request["url"], token, request)
-        if answer.status == 401 and (token := self._log_in(request)):
-            answer = self.send("GET", request["url"], token, request)
-        return answer
+        if answer.status == 401:
+            refused = answer
+            if token := self._log_in(request, again := []):
+                answer = self.send("GET", request["url"], token, request)
+                earlier.append((request["url"], refused))
+            earlier += again
+        return replace(answer, earlier=tuple(earlier))
 
 
 ANSWER_SCHEMA = (
-    "name string, url string, host string, sourcetype string, status_code int, response_elapsed double,"
-    " _raw string, answered_at timestamp, seq bigint, log_line string"
+    "poll_time timestamp, name string, url string, host string, sourcetype string, status_code int, response_elapsed double,"
+    " _raw string, answered_at timestamp, seq bigint, log_lines array<string>"
 )
 
 
-def _collector_line(now: datetime, run_id: str, request: dict, resp: Response) -> str:
+def _collector_line(now: datetime, run_id: str, url: str, resp: Response) -> str:
     stamp = now.strftime("%Y-%m-%d %H:%M:%S,") + f"{now.microsecond // 1000:03d}"
     head = f'{stamp} {"INFO" if resp.status and resp.status < 400 else "ERROR"} Nifi Log pid="{run_id}"'
     if resp.status is None:
         return f"{head} Error request - {resp.reason}"
     if resp.status < 400:
-        return f"{head} Get OK - status_code: {resp.status}, response_elapsed: {resp.elapsed or 0:.6f}, url: {request['url']}"
-    return f"{head} Error HTTP request - status_code: {resp.status}, reason: {resp.reason}, url: {request['url']}"
+        return f"{head} Get OK - status_code: {resp.status}, response_elapsed: {resp.elapsed or 0:.6f}, url: {url}"
+    return f"{head} Error HTTP request - status_code: {resp.status}, reason: {resp.reason}, url: {url}"
 
 
 def keep_last_snapshot_text(body: str) -> str:
@@ -229,7 +239,10 @@ def _event_seq(now: datetime, position: int) -> int:
 
 
 def answer_batches(batches: Iterator[pd.DataFrame], session: Callable[[dict], Response]) -> Iterator[pd.DataFrame]:
-    """One answer per request, failed ones included.  History keeps its last snapshot."""
+    """One answer per request, failed ones included.  History keeps its last snapshot.
+
+    ``poll_time`` is that of the request, null for one that has none.
+    """
     run_id = str(uuid.uuid4())
     position = 0
     for batch in batches:
@@ -240,11 +253,13 @@ def answer_batches(batches: Iterator[pd.DataFrame], session: Callable[[dict], Re
             if body is not None and request["sourcetype"] in HISTORY_TYPES:
                 body = keep_last_snapshot_text(body)
             row = [request[c] for c in ("name", "url", "host", "sourcetype")]
-            row += [resp.status, resp.elapsed, body, now, _event_seq(now, position), _collector_line(now, run_id, request, resp)]
-            position += 2
+            lines = [_collector_line(now, run_id, url, sent) for url, sent in (*resp.earlier, (request["url"], resp))]
+            row += [resp.status, resp.elapsed, body, now, _event_seq(now, position), lines]
+            position += 1 + len(lines)
             # One row at a time, so that a task holds one answer and not those of all its requests.
             columns = [c.split()[0] for c in ANSWER_SCHEMA.split(",")]
-            yield pd.DataFrame({c: pd.Series([v], dtype=None if c == "answered_at" else object) for c, v in zip(columns, row)})
+            answer = {c: pd.Series([v], dtype=None if c == "answered_at" else object) for c, v in zip(columns[1:], row)}
+            yield pd.DataFrame({"poll_time": pd.Series([request.get("poll_time")], dtype="datetime64[us]"), **answer})
 
 
 def fetch(requests: DataFrame, session: Callable[[dict], Response] | None = None) -> DataFrame:
@@ -260,16 +275,19 @@ def fetch(requests: DataFrame, session: Callable[[dict], Response] | None = None
 
 def as_events(answers: DataFrame, index: str = "nifi", collector_host: str = "collector") -> DataFrame:
     """Answers in the store's envelope layout: a response event for each that
-    succeeded, and a collector log line for every one."""
+    succeeded, and the collector's log lines for every one, its logins and refused tokens included."""
     path = F.concat(F.lit("/"), F.regexp_extract("url", r"^[^:]+://[^/]*/(.*)$", 1))
 
-    def event(seq: Column, index: str, host: Column, source: Column, sourcetype: Column, raw: str) -> Column:
-        values = (F.col("answered_at"), F.col("answered_at"), seq, F.lit(index), host, source, sourcetype, F.col(raw))
+    def event(seq: Column, index: str, host: Column, source: Column, sourcetype: Column, raw: Column) -> Column:
+        values = (F.col("answered_at"), F.col("answered_at"), seq, F.lit(index), host, source, sourcetype, raw)
         return F.struct(*[v.alias(c) for v, c in zip(values, ENVELOPE_COLUMNS)])
 
-    response = event(F.col("seq"), index, F.col("host"), path, F.col("sourcetype"), "_raw")
-    line = event(
-        F.col("seq") + 1, INTERNAL_INDEX, F.lit(collector_host), F.lit(COLLECTOR_SOURCE), F.lit(COLLECTOR_LOG), "log_line"
-    )
+    response = event(F.col("seq"), index, F.col("host"), path, F.col("sourcetype"), F.col("_raw"))
+
+    def logged(line: Column, place: Column) -> Column:
+        source = F.lit(collector_host), F.lit(COLLECTOR_SOURCE), F.lit(COLLECTOR_LOG)
+        return event(F.col("seq") + 1 + place, INTERNAL_INDEX, *source, line)
+
+    lines = F.transform("log_lines", logged)
     succeeded = (F.col("status_code") < 400) & F.col("_raw").isNotNull()
-    return answers.select(F.inline(F.when(succeeded, F.array(response, line)).otherwise(F.array(line))))
+    return answers.select(F.inline(F.when(succeeded, F.concat(F.array(response), lines)).otherwise(lines)))
