@@ -23,7 +23,7 @@ from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTIC
 from fleetlens.session import new_run_dir
 from fleetlens.sources import logfiles, polling, store, tables
 from fleetlens.streaming import ingest as stream_ingest
-from fleetlens.streaming import live, runner
+from fleetlens.streaming import alerts, live, runner
 
 ONE_MICROSECOND = timedelta(microseconds=1)
 FIVE_MINUTES = timedelta(minutes=5)
@@ -182,6 +182,12 @@ def write_event_store(spark: SparkSession, root: str) -> DataFrame:
     return ingest.write_event_store(spark, tables.telemetry(spark, root), new_run_dir(spark, "event-store"))
 
 
+def compact_event_store(spark: SparkSession, root: str) -> DataFrame:
+    path = new_run_dir(spark, "store")
+    store.write_events(tables.telemetry(spark, root), path)
+    return store.compact(spark, path)
+
+
 def load_instance_registry(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_instance_registry(spark, tables.instances(spark, root), new_run_dir(spark, "registry"))
 
@@ -504,6 +510,24 @@ def stream_liveness(spark: SparkSession, root: str) -> DataFrame:
     return live.liveness_view(newest, tables.instances(spark, root))
 
 
+def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+    start, end = _ingest_window(tables.telemetry(spark, root))
+    run = new_run_dir(spark, "stream-alerts")
+    before = {name: spark.conf.get(name, None) for name in alerts.STATE_STORE}
+    for name, value in alerts.STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        # The history's clock strikes once, when all its events are settled.
+        spark.createDataFrame([(end + ONE_HOUR,)], "tick timestamp").write.parquet(f"{run}/ticks")
+        ticks = runner.landed_stream(spark, f"{run}/ticks", "tick timestamp")
+        found = alerts.alerts(_telemetry_stream(spark, root), tables.instances(spark, root), ticks, start, end)
+        runner.run(runner.to_updates(found, f"{run}/out", f"{run}/checkpoint"))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    return runner.read_updates(spark, f"{run}/out", found.schema, alerts.ALERT_KEYS)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 
@@ -546,6 +570,7 @@ def reference_sql() -> dict[str, str]:
         ),
         "registry_conflicts": sqlref.render("registry_conflicts"),
         "load_instance_registry": sqlref.render("load_instance_registry"),
+        "compact_event_store": sqlref.render("compact_event_store"),
         "write_event_store": sqlref.render("write_event_store"),
         "enrich_cluster": sqlref.render("enrich_cluster"),
         "scan_events": sqlref.render("scan_events"),
@@ -598,6 +623,12 @@ def reference_sql() -> dict[str, str]:
         "stream_enrich_events": sqlref.render("enrich_cluster"),
         "stream_latest_status": sqlref.render("stream_latest_status"),
         "stream_liveness": sqlref.render("stream_liveness", timeout=FIVE_MINUTES),
+        "stream_alerts": sqlref.render(
+            "stream_alerts",
+            outages=sqlref.Raw(sqlref.render("server_outages", timeout=FIVE_MINUTES, **ingest)),
+            readings=sqlref.Raw(sqlref.render("disk_threshold_events", percent=-1.0, **ingest)),
+            percent=80.0,
+        ),
         "stream_bulletin_counts": sqlref.render("stream_bulletin_counts"),
         "stream_bulletins_trailing": sqlref.render("stream_bulletins_trailing"),
         "stream_collector_http_counts": sqlref.render("stream_collector_http_counts"),
