@@ -7,12 +7,14 @@ that is not one whole JSON value is never read, not even in part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import CORRUPT
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT = {**_OPTIONS, "allowSingleQuotes": "false"}
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -28,9 +30,9 @@ def is_valid_json(raw: Column | str) -> Column:
     text = _as_col(raw)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    # These two functions allow single quotes around names and strings; the
-    # variant parser does not, but it refuses repeated names.
-    strict = ~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull()
+    # These two functions allow single quotes around names and strings.
+    read = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string", _STRICT)
+    strict = ~F.contains(text, F.lit("'")) | read.getField(CORRUPT).isNull()
     return F.coalesce(alone & (F.size(member) == 1) & strict, F.lit(False))
 
 
@@ -64,16 +66,32 @@ def to_double_map(m: Column) -> Column:
     return F.transform_values(m, lambda _k, v: v.try_cast("double"))
 
 
+def with_variant(df: DataFrame, name: str, raw: str) -> DataFrame:
+    """``df`` with JSON text of any shape as a variant column, null when not valid JSON.
+
+    Of repeated names in an object the last counts.  Spark fixes that when it
+    analyses the expression, so the setting is needed only here.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_REPEATED_NAMES, None)
+    conf.set(_REPEATED_NAMES, "true")
+    try:
+        return df.withColumn(name, F.when(is_valid_json(raw), F.try_parse_json(raw)))
+    finally:
+        conf.unset(_REPEATED_NAMES) if before is None else conf.set(_REPEATED_NAMES, before)
+
+
 def json_value(raw: Column | str, path: str, type_name: str = "double") -> Column:
     """One scalar at a path chosen at run time, e.g. ``$.metrics.ActiveThreads``.
 
     Null when the text is not JSON, the path is missing, or the value does not
     convert to ``type_name``.
     """
-    return F.try_variant_get(F.try_parse_json(_as_col(raw)), path, type_name)
+    value = F.when(is_valid_json(raw), F.try_parse_json(_as_col(raw)))
+    return F.try_variant_get(value, path, type_name)
 
 
 def json_fields(df, raw: str, schema: str):
     """Promote the top-level keys of a JSON column (read with ``schema``) to columns."""
-    parsed = df.withColumn("_fields", F.from_json(F.col(raw), schema))
+    parsed = df.withColumn("_fields", F.when(is_valid_json(raw), F.from_json(F.col(raw), schema)))
     return parsed.select(*[F.col(f"`{c}`") for c in df.columns], "_fields.*")

@@ -270,7 +270,7 @@ def parse_bulletins(events: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def parse_open_json_events(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Reporting-task, site-to-site and controller-cluster events with a variant payload."""
-    df = of_type(events, *OPEN_JSON_TYPES).withColumn("payload", F.try_parse_json("_raw"))
+    df = J.with_variant(of_type(events, *OPEN_JSON_TYPES), "payload", "_raw")
     df = _tag(df, lookup, exclude=F.col("sourcetype") == F.lit(CONTROLLER_CLUSTER))
     return df.select(
         "_seq",

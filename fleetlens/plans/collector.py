@@ -30,7 +30,7 @@ RUN_ID_PATTERN = r'pid="([^"]*)"'
 STATUS_CODE_PATTERN = r"(?i)status_code:\s*(\d*)"
 ELAPSED_PATTERN = r"(?i)response_elapsed:\s*([0-9.eE+-]+)"
 REASON_PATTERN = r"(?i)reason: ([^,]*)"
-URL_PATTERN = r"(?i)url:(.*)$"
+URL_PATTERN = r"(?is)url:(.*)$"
 
 
 def collector_lines(events: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def node_metric_trend(
             F.when(J.read_ok(j), J.to_double(j.getField("controllerStatus").getItem(metric))).alias("value"),
         )
     elif source == "task":
-        elems = F.from_json("_raw", REPORTING_TASK_JSON)
+        elems = F.when(J.is_valid_json("_raw"), F.from_json("_raw", REPORTING_TASK_JSON))
         vals = of_type(rows, REPORTING_TASK).select(
             "_ingest_time", F.explode(F.coalesce(elems, F.array())).alias("_e")
         ).select("_ingest_time", J.to_double(F.col("_e.metrics").getItem(metric)).alias("value"))

@@ -16,6 +16,7 @@ from fleetlens.schemas import CORRUPT, UNRESOLVED_HOST
 
 ENVELOPE_FIELDS = "time: string, host: string, source: string, sourcetype: string, index: string, event: string"
 BATCH_SCHEMA = f"array<struct<{ENVELOPE_FIELDS}>>"
+EVENT_SCHEMA = "event variant"
 LINE_SCHEMA = f"{ENVELOPE_FIELDS.replace(': ', ' ')}, {CORRUPT} string"
 DEFAULT_INDEX = "nifi"
 DEFAULT_INPUT_NAME = "push"
@@ -27,22 +28,39 @@ _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 def _envelopes(body: Column) -> Column:
     """Array of envelope structs of a body, null when the body is unreadable.
 
-    A body is one JSON value (an array or an object), or every line that is not
-    blank is an envelope object.
+    A body is one JSON value (an array of objects or an object), or every line that is
+    not blank is an envelope object.  Events are JSON text.
     """
     text = F.regexp_replace(body, r"^\s+|\s+$", "")
     whole = (text.startswith("[") | text.startswith("{")) & is_valid_json(text)
     lines = F.filter(F.split(text, r"[\r\n]+"), lambda x: x.rlike(r"\S"))
     every_line_ok = F.forall(lines, lambda x: x.rlike(r"^\s*\{") & is_valid_json(x))
     parsed = F.transform(lines, lambda x: F.from_json(x, LINE_SCHEMA, _OPTS).dropFields(CORRUPT))
-    return F.when(whole, F.from_json(text, BATCH_SCHEMA)).when((F.size(lines) > 0) & every_line_ok, parsed)
+    typed = F.transform(lines, lambda x: F.from_json(x, EVENT_SCHEMA))
+    batch = _with_event_text(F.from_json(text, BATCH_SCHEMA), F.from_json(text, f"array<struct<{EVENT_SCHEMA}>>"))
+    objects = F.forall(F.from_json(text, "array<string>"), lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
+    return (
+        F.when(whole & text.startswith("{"), batch)
+        .when(whole & objects, batch)
+        .when(~whole & (F.size(lines) > 0) & every_line_ok, _with_event_text(parsed, typed))
+    )
+
+
+def _with_event_text(envelopes: Column, typed: Column) -> Column:
+    """Envelopes with their events as JSON text.
+
+    An event that is a string is read without its quotes; ``typed``, the same
+    envelopes with the event as a variant, tells which are.
+    """
 
+    def text(envelope: Column, i: Column) -> Column:
+        event = envelope["event"]
+        quoted = F.to_json(F.struct(event.alias("v")))
+        is_string = F.coalesce(F.schema_of_variant(F.get(typed, i)["event"]) == "STRING", F.lit(False))
+        whole = F.when(is_string, F.substring(quoted, 6, F.length(quoted) - 6)).otherwise(event)
+        return envelope.withField("event", whole)
 
-def event_text(event: Column) -> Column:
-    """The event as JSON text.  A string event is read without its quotes, so
-    what is not JSON by itself gets them back."""
-    quoted = F.to_json(F.struct(event.alias("v")))
-    return F.when(event.isNull() | is_valid_json(event), event).otherwise(F.substring(quoted, 6, F.length(quoted) - 6))
+    return F.transform(envelopes, text)
 
 
 def epoch_seconds_to_time(text: Column) -> Column:
@@ -77,7 +95,7 @@ def envelope_events(pushed: DataFrame, input_name: str = DEFAULT_INPUT_NAME) ->
         F.coalesce(F.col("e.index"), F.lit(DEFAULT_INDEX)).alias("index"),
         F.col("e.source").alias("source"),
         F.col("e.sourcetype").alias("sourcetype"),
-        event_text(F.col("e.event")).alias("_raw"),
+        F.col("e.event").alias("_raw"),
     )
 
 
