@@ -77,4 +77,4 @@ def read(spark: SparkSession, path: str, table: str, schema: StructType | str, c
     if not names:
         return spark.createDataFrame([], schema)
     folder = f"{path}/{table}"
-    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/commit={n}" for n in names))
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/commit={n}" for n in names)).drop("commit")

@@ -6,7 +6,7 @@ array functions, so line order never depends on partitioning and no window
 or shuffle is needed: in app logs a line that does not open with a
 ``dddd-dd-dd dd:dd:dd,ddd`` timestamp continues the record before it (stack
 traces), in bootstrap and user logs every line is a record.  One file must
-fit in one task, which is what a landed, closed file is.
+fit in one task; :mod:`fleetlens.sources.loglines` reads files of any size.
 """
 
 from __future__ import annotations
@@ -76,26 +76,25 @@ def log_events(log_files: DataFrame) -> DataFrame:
     impossible date) the file's close time; ``level`` is the word after the
     timestamp, null if there is none.
     """
-    path = F.col("path")
-    sourcetype = file_sourcetype(path)
+    sourcetype = file_sourcetype(F.col("path"))
     lines = F.filter(F.split(F.col("content"), LINE_BREAK), lambda x: x != "")
-    files = log_files.select(
+    records = _records(lines, F.coalesce(sourcetype == F.lit(LOG_APP), F.lit(False)))
+    return typed_records(log_files.select("path", "modified_at", F.inline(records).alias("line", "text")))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """The columns of :func:`log_events` from each record's ``path``, ``modified_at``, ``line`` and ``text``."""
+    path = F.col("path")
+    stamp = F.regexp_extract("text", TIME_PREFIX, 1)
+    return records.select(
         path.alias("source"),
+        "line",
         file_host(path).alias("host"),
-        sourcetype.alias("sourcetype"),
+        file_sourcetype(path).alias("sourcetype"),
+        F.coalesce(parse_log_time(stamp), F.col("modified_at")).alias("_time"),
         F.col("modified_at").alias("_ingest_time"),
-        F.inline(_records(lines, F.coalesce(sourcetype == F.lit(LOG_APP), F.lit(False)))),
-    )
-    stamp = F.regexp_extract("_raw", TIME_PREFIX, 1)
-    return files.select(
-        "source",
-        "line",
-        "host",
-        "sourcetype",
-        F.coalesce(parse_log_time(stamp), F.col("_ingest_time")).alias("_time"),
-        "_ingest_time",
-        F.nullif(F.regexp_extract("_raw", LEVEL_AFTER_TIME, 1), F.lit("")).alias("level"),
-        "_raw",
+        F.nullif(F.regexp_extract("text", LEVEL_AFTER_TIME, 1), F.lit("")).alias("level"),
+        F.col("text").alias("_raw"),
     )
 
 

@@ -10,12 +10,17 @@ which is how a scheduled job or a test runs a stream.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.schemas import ENVELOPE
+from fleetlens.sources import commits
+from fleetlens.sources.store import EVENTS, PARTITION_COLUMNS
 
 LOG_FILES_SCHEMA = "path string, modified_at timestamp, content string"
 PUSHED_FILES_SCHEMA = "path string, arrived_at timestamp, body string"
@@ -71,6 +76,22 @@ def to_files(
     return _trigger(w, available_now, interval).start(path)
 
 
+def to_commits(
+    df: DataFrame, path: str, checkpoint: str, events: Callable[[DataFrame], DataFrame], available_now: bool = True
+) -> StreamingQuery:
+    """Stream whose micro-batches, turned into store events by ``events``, are commits of a store at ``path``.
+
+    ``events`` may use any batch operation.  A micro-batch repeated after a crash adds nothing twice.
+    """
+    run = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = {EVENTS: events(batch)}
+        commits.commit(batch.sparkSession, path, rows, f"{run}-{batch_id}", {EVENTS: PARTITION_COLUMNS})
+
+    return _trigger(df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now, None).start()
+
+
 def to_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Update-mode stream: each micro-batch writes the rows it changed to a folder of its own.
 
