@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import utc
-from fleetlens.plans import bulletins, collector, history, incidents, ingest, logs, nodes, overview, sqlref
+from fleetlens.plans import bulletins, collector, datasets, history, incidents, ingest, logs, nodes, overview, sqlref
 from fleetlens.operators import parsing
 from fleetlens.operators.enrich import registry
 from fleetlens.schemas import FLOW_STATUS, PROCESSORS_HISTORY, SYSTEM_DIAGNOSTICS
@@ -34,6 +34,7 @@ ONE_HOUR = timedelta(hours=1)
 HISTORY_KIND = PROCESSORS_HISTORY
 HISTORY_METRIC = "flowFilesOut"
 HISTORY_SPAN = FIVE_MINUTES
+PARSED_REPORTS = ("flow_status", "system_diagnostics", "status_history", "bulletins")
 # Flow-status counter charted by the node trend job.
 NODE_METRIC = "activeThreadCount"
 
@@ -188,6 +189,17 @@ def compact_event_store(spark: SparkSession, root: str) -> DataFrame:
     return store.compact(spark, path)
 
 
+def refresh_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Activity per dataset after the events have come in three runs, out of order."""
+    run = new_run_dir(spark, "datasets")
+    events, files = _inputs(spark, root)[0], tables.log_files(spark, root)
+    for part in range(3):
+        store.write_events(events.where(F.pmod(F.xxhash64("_seq"), F.lit(3)) == part), f"{run}/store")
+        ingest.ingest_log_files(spark, files.where(F.pmod(F.xxhash64("path"), F.lit(3)) <= part), f"{run}/store")
+        datasets.refresh_datasets(spark, f"{run}/store", f"{run}/datasets")
+    return datasets.dataset_activity(spark, f"{run}/datasets", tables.instances(spark, root))
+
+
 def load_instance_registry(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_instance_registry(spark, tables.instances(spark, root), new_run_dir(spark, "registry"))
 
@@ -570,6 +582,11 @@ def reference_sql() -> dict[str, str]:
         ),
         "registry_conflicts": sqlref.render("registry_conflicts"),
         "load_instance_registry": sqlref.render("load_instance_registry"),
+        "refresh_datasets": sqlref.render(
+            "refresh_datasets",
+            log_events=log_events,
+            **{name: sqlref.Raw(sqlref.render(f"parse_{name}")) for name in PARSED_REPORTS},
+        ),
         "compact_event_store": sqlref.render("compact_event_store"),
         "write_event_store": sqlref.render("write_event_store"),
         "enrich_cluster": sqlref.render("enrich_cluster"),

@@ -37,6 +37,11 @@ def of_type(events: DataFrame, *sourcetypes: str) -> DataFrame:
     return events.where(F.col("sourcetype").isin(list(sourcetypes)))
 
 
+def is_parsed(events: DataFrame) -> bool:
+    """Whether ``events`` are rows of a stored dataset, whose payload was parsed before."""
+    return "_raw" not in events.columns
+
+
 def _tag(df: DataFrame, lookup: DataFrame | None, exclude: Column | None = None) -> DataFrame:
     if lookup is None:
         return df
@@ -52,6 +57,8 @@ def flow_status_rows(events: DataFrame) -> DataFrame:
     ``parse_ok`` is true when the payload is an object whose ``controllerStatus``
     is an object; otherwise every counter is null and the row stays.
     """
+    if is_parsed(events):
+        return events
     j = J.parse("_raw", FLOW_STATUS_JSON)
     df = of_type(events, FLOW_STATUS).withColumn("_j", j)
     ok = J.read_ok(F.col("_j")) & F.col("_j.controllerStatus").isNotNull()
@@ -99,6 +106,8 @@ def _volume(v: Column, repository: str, position: Column) -> Column:
 
 def diagnostics_rows(events: DataFrame) -> DataFrame:
     """Diagnostics events with valid JSON and their parsed ``_j`` struct."""
+    if is_parsed(events):
+        return events
     df = of_type(events, SYSTEM_DIAGNOSTICS).withColumn("_j", J.parse("_raw", SYSTEM_DIAGNOSTICS_JSON))
     return df.where(J.valid_json(F.col("_j"), "_raw"))
 
@@ -163,6 +172,8 @@ def garbage_collection(diag: DataFrame) -> DataFrame:
 
 def history_rows(events: DataFrame) -> DataFrame:
     """History events (both types) with valid JSON and their parsed ``_j`` struct."""
+    if is_parsed(events):
+        return of_type(events, *HISTORY_TYPES)
     df = of_type(events, *HISTORY_TYPES).withColumn("_j", J.parse("_raw", STATUS_HISTORY_JSON))
     return df.where(J.valid_json(F.col("_j"), "_raw")).withColumns(
         {
@@ -236,6 +247,8 @@ def trim_history_snapshots(events: DataFrame) -> DataFrame:
 
 def bulletin_rows(events: DataFrame) -> DataFrame:
     """Bulletin events whose payload is a JSON object, with the five typed fields."""
+    if is_parsed(events):
+        return events
     df = of_type(events, BULLETIN).withColumn("_j", J.parse("_raw", BULLETIN_JSON))
     df = df.where(J.read_ok(F.col("_j")))
     keep = [c for c in events.columns if c != "_raw"]

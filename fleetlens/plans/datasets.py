@@ -13,18 +13,28 @@ queried with ``spark.sql`` as well:
 ``write_datasets`` stores them as Parquet partitioned by date, so payloads are
 parsed once at ingest and later queries read typed columns instead of JSON.
 
+``refresh_datasets`` keeps the parsed events of an event store beside it: each run
+parses the commits that no run has parsed before.  ``parsed_events`` reads them back, and
+every report on bulletins, diagnostics, history or logs takes them in place of raw events.
+They carry no cluster, so reports always use the registry as it is.
+
 ``diagnostics_aliases`` gives the array paths of the diagnostics payload the
 plain names the reports use: a field of an array of structs is an array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import parsing
 from fleetlens.operators.enrich import registry
+from fleetlens.functions.timecols import utc_date
 from fleetlens.plans.logs import tagged_log_events
+from fleetlens.schemas import ENVELOPE, LOG_TYPES
+from fleetlens.sources import commits, logfiles, store
 
 DATASETS = ("Flow_Status", "System_Diagnostics", "Reporting_Bulletin", "Logs", "Status_History")
 
@@ -134,3 +144,61 @@ def read_dataset(spark, path: str, name: str) -> DataFrame:
     if name not in DATASETS:
         raise ValueError(f"unknown dataset {name!r}; expected one of {', '.join(DATASETS)}")
     return spark.read.parquet(f"{path.rstrip('/')}/{name}")
+
+
+#: How each stored dataset is parsed from raw events.
+PARSED = {
+    "Flow_Status": lambda events: parsing.flow_status_rows(events),
+    "System_Diagnostics": lambda events: parsing.diagnostics_rows(events).drop("_raw"),
+    "Reporting_Bulletin": lambda events: parsing.bulletin_rows(events),
+    "Logs": lambda events: logfiles.stored_records(events.where(F.col("sourcetype").isin(list(LOG_TYPES)))),
+    "Status_History": lambda events: parsing.history_rows(events).drop("_raw"),
+}
+PARSED_COMMITS = "parsed"
+
+
+def refresh_datasets(spark: SparkSession, store_path: str, path: str) -> int:
+    """Parse what the event store has gained since the last run, and return the number of new commits.
+
+    The datasets and the list of parsed commits are published together, so a run that
+    crashed leaves nothing behind that counts, and late events are parsed once, when they come.
+    """
+    known = commits.published(spark, store_path)
+    done = {r.name for r in commits.read(spark, path, PARSED_COMMITS, "name string").collect()}
+    # A commit that replaces others holds their events again.
+    new = [name for name, (tables, replaces) in known.items() if store.EVENTS in tables and not replaces and name not in done]
+    if not new:
+        return 0
+    events = store.read_store(spark, store_path, new).drop("date")
+    rows = {name: parse(events).withColumn("date", utc_date(F.col("_ingest_time"))) for name, parse in PARSED.items()}
+    names = spark.createDataFrame([(name,) for name in new], "name string")
+    run = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(new)).hex
+    commits.commit(spark, path, {**rows, PARSED_COMMITS: names}, run, {name: ["date"] for name in rows})
+    return len(new)
+
+
+def parsed_events(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The parsed events of one dataset kept by :func:`refresh_datasets`, with the ``date`` they were ingested."""
+    schema = PARSED[name](spark.createDataFrame([], ENVELOPE)).schema
+    return commits.read(spark, path, name, schema.add("date", "date"))
+
+
+def dataset_activity(spark: SparkSession, path: str, instances: DataFrame) -> DataFrame:
+    """Stored rows per dataset, minute, host and level."""
+    lookup = registry(instances)
+    reads = {
+        "Flow_Status": parsing.parse_flow_status,
+        "System_Diagnostics": parsing.parse_system_diagnostics,
+        "Status_History": parsing.parse_status_history,
+        "Reporting_Bulletin": parsing.parse_bulletins,
+    }
+    parts = [read(parsed_events(spark, path, name), lookup).withColumn("dataset", F.lit(name)) for name, read in reads.items()]
+    logs = tagged_log_events(parsed_events(spark, path, "Logs"), instances)
+    parts.append(logs.withColumn("event_time", F.col("_time")).withColumn("dataset", F.lit("Logs")))
+    counts = None
+    for part in parts:
+        level = F.col("level") if "level" in part.columns else F.lit(None).cast("string")
+        keys = ["dataset", F.date_trunc("minute", "event_time").alias("minute"), "host", "cluster", level.alias("level")]
+        found = part.groupBy(*keys).agg(F.count("*").alias("rows"))
+        counts = found if counts is None else counts.unionByName(found)
+    return counts

@@ -47,18 +47,7 @@ def ingest_log_files(
 
 def stored_log_records(spark: SparkSession, path: str) -> DataFrame:
     """Log records as read back from the store, with ``line`` and ``level``."""
-    s = store.read_store(spark, path).where(F.col("sourcetype").isin(list(LOG_TYPES)))
-    level = F.nullif(F.regexp_extract("_raw", logfiles.LEVEL_AFTER_TIME, 1), F.lit(""))
-    return s.select(
-        "source",
-        F.col("_seq").alias("line"),
-        "host",
-        "sourcetype",
-        "_time",
-        "_ingest_time",
-        level.alias("level"),
-        "_raw",
-    )
+    return logfiles.stored_records(store.read_store(spark, path).where(F.col("sourcetype").isin(list(LOG_TYPES))))
 
 
 def ingest_pushed_batches(

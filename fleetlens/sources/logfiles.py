@@ -98,6 +98,14 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_records(events: DataFrame) -> DataFrame:
+    """Log records again from store events made by :func:`as_store_events`."""
+    level = F.nullif(F.regexp_extract("_raw", LEVEL_AFTER_TIME, 1), F.lit(""))
+    return events.select(
+        "source", F.col("_seq").alias("line"), "host", "sourcetype", "_time", "_ingest_time", level.alias("level"), "_raw"
+    )
+
+
 def as_store_events(records: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
     """Log records in the envelope layout of the event store (``_seq`` is the line)."""
     return records.select(
