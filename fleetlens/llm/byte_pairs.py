@@ -40,7 +40,7 @@ ASCII_SPLIT = SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace
 #: Characters that are split at a time.
 PART = 1 << 20
 #: Merged pieces that are remembered.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 REMEMBERED_LENGTH = 256
 #: Bytes of a piece that is merged together with others, and how many of those at a time.
 SHORT = 30
@@ -254,6 +254,21 @@ def token_ids(text: Column | str, folder: str | None = None) -> Column:
     return encode.asNondeterministic()(text)
 
 
+def round_trip(text: Column | str, folder: str | None = None) -> Column:
+    """A struct of the ``ids`` of each text and the text they are ``decoded`` to.
+
+    Both are made in one step, which takes one Python process a task in place of two.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        vocabulary = load_vocabulary(folder)
+        ids = vocabulary.encode(texts.fillna(""))
+        return pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(some) for some in ids]})
+
+    return both(text)
+
+
 def decoded(ids: Column | str, folder: str | None = None) -> Column:
     """The text of each row of ids."""
 

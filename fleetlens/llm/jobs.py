@@ -109,12 +109,13 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
-    ids = read_table(spark, root, "documents").select("doc_id", byte_pairs.token_ids("text").alias("ids"))
-    return ids.select(
+    documents = read_table(spark, root, "documents")
+    coded = documents.select("doc_id", byte_pairs.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
