@@ -34,8 +34,15 @@ VOCABULARY = "byte_bpe_50k.json"
 
 #: How the vocabulary splits a text into pieces before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The same for texts of ASCII characters alone.
-ASCII_SPLIT = SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
+#: Letters, numbers and white space among the characters up to U+00FF.
+LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+NUMBERS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
+BLANKS = r"\t-\r\x20\x85\xa0"
+#: The same for texts that have no others, which are split faster so.
+LATIN_SPLIT = (
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{BLANKS}{LETTERS}{NUMBERS}]+"
+    f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
+)
 
 #: Characters that are split at a time.
 PART = 1 << 20
@@ -90,11 +97,16 @@ class BytePairs:
         self.rank = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.pairs = np.array(sorted(self.rank), np.int64)
         self.ranks = np.array([self.rank[p] for p in self.pairs.tolist()], np.int64)
+        #: Rank of the pair of two bytes, by the first times 256 plus the second.
+        self.of_bytes = np.full(1 << 16, -1)
+        first = self.first.tolist()
+        for i, pair in enumerate(a << 32 | b for a in first for b in first):
+            self.of_bytes[i] = self.rank.get(pair, -1)
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.token = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if token not in self.special}
         self.token |= {i: token.encode() for token, i in self.special.items()}
         self.specials = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
-        self.ascii = re.compile(ASCII_SPLIT, re.ASCII)
+        self.latin = re.compile(LATIN_SPLIT)
         self.unicode = pre_tokenizers.Split(Regex(SPLIT), "isolated")
         self.known: dict[str, bytes] = {}
 
@@ -148,7 +160,9 @@ class BytePairs:
         place = np.arange(leaves)
         filled = (place > 0) & (place <= length[:, None])
         ids = np.full((len(pieces), leaves), -1)
-        ids[filled] = self.first[np.frombuffer(b"".join(pieces), np.uint8)]
+        letters = np.zeros((len(pieces), leaves), np.int64)
+        letters[filled] = np.frombuffer(b"".join(pieces), np.uint8)
+        ids[filled] = self.first[letters[filled]]
         after, before = np.tile(np.minimum(place + 1, leaves - 1), (len(pieces), 1)), np.tile(place - 1, (len(pieces), 1))
         tree = np.full((len(pieces), 2 * leaves), NO_PAIR)
 
@@ -166,8 +180,8 @@ class BytePairs:
                 tree[rows, at] = np.minimum(tree[rows, 2 * at], tree[rows, 2 * at + 1])
 
         rows = np.arange(len(pieces))
-        for i in place[:-1]:
-            tree[:, leaves + i] = pair(rows, np.full(len(rows), i))
+        ranks = np.where(filled[:, :-1] & filled[:, 1:], self.of_bytes[letters[:, :-1] << 8 | letters[:, 1:]], -1)
+        tree[:, leaves:-1] = np.where(ranks < 0, NO_PAIR, ranks << PLACE | place[:-1])
         for at in range(leaves - 1, 0, -1):
             tree[:, at] = np.minimum(tree[:, 2 * at], tree[:, 2 * at + 1])
         while len(rows := rows[tree[rows, 1] != NO_PAIR]):
@@ -185,7 +199,11 @@ class BytePairs:
         return [joined[a:b] for a, b in zip([0, *end[:-1].tolist()], end.tolist())]
 
     def split(self, text: str) -> list[str]:
-        return self.ascii.findall(text) if text.isascii() else [piece for piece, _ in self.unicode.pre_tokenize_str(text)]
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return [piece for piece, _ in self.unicode.pre_tokenize_str(text)]
+        return self.latin.findall(text)
 
     def ids_of(self, pieces: list[list[str]]) -> list[bytes]:
         """The ids of each list of pieces; those not met before are merged together."""

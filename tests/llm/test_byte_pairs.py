@@ -53,6 +53,12 @@ def test_any_text(tokenizer, text):
     assert vocabulary.decode(ids) == text
 
 
+def test_every_latin_character(tokenizer):
+    texts = [form.replace("%", chr(i)) for i in range(256) for form in ("a%1%!%", "%%a%%1 %", "% %'s%")]
+    coded = byte_pairs.load_vocabulary().encode(texts)
+    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_bytes_that_are_no_text_decode_to_replacement_characters():
     vocabulary = byte_pairs.load_vocabulary()
     first_byte = vocabulary.encode(["é"])[0]
