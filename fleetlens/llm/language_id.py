@@ -61,7 +61,7 @@ def weighted(found: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarr
 
 
 def inverse_frequencies(documents: DataFrame) -> np.ndarray:
-    """The IDF of every bucket over all documents; the driver gets one row a bucket."""
+    """The IDF of every bucket over ``documents``; the driver gets one row a bucket."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(BUCKETS, np.int64), 0
@@ -113,7 +113,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def identify_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> DataFrame:
     """doc_id, held_out, lang_pred and score of every document."""
-    idf = inverse_frequencies(documents)
+    idf = inverse_frequencies(documents.filter(~held_out() & F.col("lang").isNotNull()))
     sample = training_sample(documents.select("doc_id", "lang"), "lang", rows_per_language)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the trained operators on texts the tests make up."""
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,14 @@ def test_kth_highest_equals_sorting(spark):
     table = spark.createDataFrame([(k,) for k in keys], "key long")
     for k in (1, 2, 150, 350):
         assert kth_highest(table, k) == sorted(keys, reverse=True)[k - 1]
+
+
+def test_held_out_texts_do_not_change_other_predictions(documents):
+    words = {"en": "the river runs past the old mill", "de": "der alte Fluss fließt an der Mühle vorbei"}
+    rows = [(f"{words[lang]} {i}", lang, "web") for i in range(60) for lang in words]
+    changed = [("zzz qqq xxx", *r[1:]) if zlib.crc32(str(i).encode()) % 4 == 2 else r for i, r in enumerate(rows)]
+
+    def others(texts):
+        return sorted(tuple(r) for r in identify_languages(documents(texts)).collect() if not r.held_out)
+
+    assert rows != changed and others(rows) == others(changed)
