@@ -64,3 +64,8 @@ def test_ingested_files(spark, tmp_path):
 
 def test_bulletin_counts(spark, root):
     assert found(jobs.stream_bulletin_counts(spark, root))[0] == (minute(0), "n1", 2)
+
+
+def test_trailing_bulletins(spark, root):
+    counts = {-3: 1, -2: 1, -1: 2, 0: 2, 1: 2, 2: 1, 3: 1} | dict.fromkeys(range(36, 41), 1)
+    assert found(jobs.stream_bulletins_trailing(spark, root)) == [(minute(start), "n1", n) for start, n in counts.items()]
