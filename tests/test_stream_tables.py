@@ -69,3 +69,7 @@ def test_bulletin_counts(spark, root):
 def test_trailing_bulletins(spark, root):
     counts = {-3: 1, -2: 1, -1: 2, 0: 2, 1: 2, 2: 1, 3: 1} | dict.fromkeys(range(36, 41), 1)
     assert found(jobs.stream_bulletins_trailing(spark, root)) == [(minute(start), "n1", n) for start, n in counts.items()]
+
+
+def test_collector_http_counts(spark, root):
+    assert found(jobs.stream_collector_http_counts(spark, root)) == [(minute(0), "OK", 2)]
