@@ -73,3 +73,7 @@ def test_trailing_bulletins(spark, root):
 
 def test_collector_http_counts(spark, root):
     assert found(jobs.stream_collector_http_counts(spark, root)) == [(minute(0), "OK", 2)]
+
+
+def test_repeated_snapshots(spark, root):
+    assert found(jobs.stream_dedup_snapshots(spark, root)) == [("n1", "p1", minute(0), {"flowFilesOut": 2.0})]
