@@ -77,3 +77,8 @@ def test_collector_http_counts(spark, root):
 
 def test_repeated_snapshots(spark, root):
     assert found(jobs.stream_dedup_snapshots(spark, root)) == [("n1", "p1", minute(0), {"flowFilesOut": 2.0})]
+
+
+def test_tagged_events(spark, root):
+    rows = found(jobs.stream_enrich_events(spark, root).select("_seq", "cluster"))
+    assert rows == [(i, None if i in (2, 3) else "east") for i in range(10)]
