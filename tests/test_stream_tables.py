@@ -82,3 +82,8 @@ def test_repeated_snapshots(spark, root):
 def test_tagged_events(spark, root):
     rows = found(jobs.stream_enrich_events(spark, root).select("_seq", "cluster"))
     assert rows == [(i, None if i in (2, 3) else "east") for i in range(10)]
+
+
+def test_latest_status(spark, root):
+    latest = jobs.stream_latest_status(spark, root).select("host", "last_seen", "activeThreadCount")
+    assert found(latest) == [("n1", minute(4), 5)]
