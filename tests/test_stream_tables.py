@@ -87,3 +87,7 @@ def test_tagged_events(spark, root):
 def test_latest_status(spark, root):
     latest = jobs.stream_latest_status(spark, root).select("host", "last_seen", "activeThreadCount")
     assert found(latest) == [("n1", minute(4), 5)]
+
+
+def test_liveness(spark, root):
+    assert found(jobs.stream_liveness(spark, root)) == [("n1", "east", minute(4), "Down")]
