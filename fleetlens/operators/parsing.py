@@ -108,8 +108,7 @@ def diagnostics_rows(events: DataFrame) -> DataFrame:
     """Diagnostics events with valid JSON and their parsed ``_j`` struct."""
     if is_parsed(events):
         return events
-    df = of_type(events, SYSTEM_DIAGNOSTICS).withColumn("_j", J.parse("_raw", SYSTEM_DIAGNOSTICS_JSON))
-    return df.where(J.valid_json(F.col("_j"), "_raw"))
+    return J.with_parsed(of_type(events, SYSTEM_DIAGNOSTICS), "_j", "_raw", SYSTEM_DIAGNOSTICS_JSON)
 
 
 def diagnostics_volumes(diag: DataFrame) -> DataFrame:
@@ -174,8 +173,7 @@ def history_rows(events: DataFrame) -> DataFrame:
     """History events (both types) with valid JSON and their parsed ``_j`` struct."""
     if is_parsed(events):
         return of_type(events, *HISTORY_TYPES)
-    df = of_type(events, *HISTORY_TYPES).withColumn("_j", J.parse("_raw", STATUS_HISTORY_JSON))
-    return df.where(J.valid_json(F.col("_j"), "_raw")).withColumns(
+    return J.with_parsed(of_type(events, *HISTORY_TYPES), "_j", "_raw", STATUS_HISTORY_JSON).withColumns(
         {
             "component_id": F.col("_j.statusHistory.componentDetails.Id"),
             "component_name": F.col("_j.statusHistory.componentDetails.Name"),
@@ -249,7 +247,7 @@ def bulletin_rows(events: DataFrame) -> DataFrame:
     """Bulletin events whose payload is a JSON object, with the five typed fields."""
     if is_parsed(events):
         return events
-    df = of_type(events, BULLETIN).withColumn("_j", J.parse("_raw", BULLETIN_JSON))
+    df = J.with_parsed(of_type(events, BULLETIN), "_j", "_raw", BULLETIN_JSON)
     df = df.where(J.read_ok(F.col("_j")))
     keep = [c for c in events.columns if c != "_raw"]
     return df.select(

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,16 +58,22 @@ def commit(
     """Write and publish rows of ``tables``, unless a commit of that ``name`` is published already.
 
     Rows are first dealt out by the columns a table is partitioned by, so that each of
-    its folders gets a few files, and adaptive execution splits a busy one.
+    its folders gets a few files, and adaptive execution splits a busy one.  The tables are
+    written at the same time, so that the last tasks of one leave no cores idle.
     """
     name = name or uuid.uuid4().hex
     if name in published(spark, path):
         return name
-    for table, rows in tables.items():
+
+    def write(table: str) -> None:
+        rows = tables[table]
         columns = list((partition_by or {}).get(table, ()))
         dealt = rows.hint("rebalance", *columns) if columns else rows
         writer = dealt.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
         writer.partitionBy(*columns).parquet(f"{path}/{table}/commit={name}")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(write), tables))
     row = spark.createDataFrame([(name, list(tables), list(replaces))], COMMIT_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
     return name

@@ -40,15 +40,9 @@ def file_host(path: Column) -> Column:
     return F.nullif(F.regexp_extract(path, r"([^/]+)/[^/]*$", 1), F.lit(""))
 
 
-def _records(lines: Column, is_app: Column) -> Column:
-    """Array of ``(line, _raw)`` records of one file's non-empty lines.
-
-    Every lambda below looks only at its own element, so each step is linear
-    in the file: lines are marked as record starts, joined into one text with
-    a CR before each start (a line never holds a CR after the split), and
-    that text is split again on CR into the records.
-    """
-    marks = F.transform(
+def _marks(lines: Column) -> Column:
+    """Array of ``(pos, text, start)``: each line with its number and whether a record starts there."""
+    return F.transform(
         lines,
         lambda x, i: F.struct(
             (i + 1).cast("bigint").alias("pos"),
@@ -56,6 +50,16 @@ def _records(lines: Column, is_app: Column) -> Column:
             ((i == 0) | x.rlike(RECORD_START)).alias("start"),
         ),
     )
+
+
+def _records(marks: Column, lines: Column, is_app: Column) -> Column:
+    """Array of ``(line, _raw)`` records of one file's non-empty lines.
+
+    Every lambda below looks only at its own element, so each step is linear
+    in the file: lines are marked as record starts, joined into one text with
+    a CR before each start (a line never holds a CR after the split), and
+    that text is split again on CR into the records.
+    """
     joined = F.array_join(
         F.transform(marks, lambda m: F.concat(F.when(m["start"], F.lit("\r")).otherwise(F.lit("\n")), m["text"])),
         "",
@@ -76,10 +80,13 @@ def log_events(log_files: DataFrame) -> DataFrame:
     impossible date) the file's close time; ``level`` is the word after the
     timestamp, null if there is none.
     """
-    sourcetype = file_sourcetype(F.col("path"))
+    is_app = F.coalesce(file_sourcetype(F.col("path")) == F.lit(LOG_APP), F.lit(False))
     lines = F.filter(F.split(F.col("content"), LINE_BREAK), lambda x: x != "")
-    records = _records(lines, F.coalesce(sourcetype == F.lit(LOG_APP), F.lit(False)))
-    return typed_records(log_files.select("path", "modified_at", F.inline(records).alias("line", "text")))
+    # Lines and marks are columns, so that a file is split and searched once however often they are used.
+    files = log_files.select("path", "modified_at", is_app.alias("_app"), lines.alias("_lines"))
+    files = files.withColumn("_marks", F.when(F.col("_app"), _marks(F.col("_lines"))))
+    records = _records(F.col("_marks"), F.col("_lines"), F.col("_app"))
+    return typed_records(files.select("path", "modified_at", F.inline(records).alias("line", "text")))
 
 
 def typed_records(records: DataFrame) -> DataFrame:

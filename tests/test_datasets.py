@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 
 from conftest import AS_OF, SPAN_ALL, START, data_dir, spark_rows
+from fleetlens.operators import parsing
 from fleetlens.plans import bulletins, datasets, history, logs, nodes
 from fleetlens.plans.ingest import ingest_log_files
+from fleetlens.schemas import ENVELOPE
 from fleetlens.sources import commits, store, tables
+from fleetlens.sources.logfiles import log_events
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +49,16 @@ def test_a_run_without_new_commits_or_after_compaction_changes_nothing(spark, st
     store.compact(spark, f"{stored}/store")
     assert datasets.refresh_datasets(spark, f"{stored}/store", f"{stored}/parsed") == 0
     assert commits.published(spark, f"{stored}/parsed") == before
+
+
+def test_payloads_and_files_are_read_once(spark):
+    events = spark.createDataFrame([], ENVELOPE)
+    files = spark.createDataFrame([], "path string, modified_at timestamp, content string")
+
+    def plan(df) -> str:
+        return df._jdf.queryExecution().analyzed().toString()
+
+    for rows, field in ((parsing.diagnostics_rows(events), "systemDiagnostics"), (parsing.history_rows(events), "statusHistory")):
+        conditions = [line for line in plan(rows).splitlines() if "Filter" in line]
+        assert conditions and not any("_j#" in line or f"StructField({field}" in line for line in conditions)
+    assert plan(log_events(files)).count("split(content") == 1
