@@ -46,6 +46,15 @@ def root(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def divided(spark, root, tmp_path_factory):
+    """The same tables, the events in a subfolder for each index and sourcetype."""
+    folder = str(tmp_path_factory.mktemp("divided"))
+    spark.read.parquet(f"{root}/telemetry.parquet").write.partitionBy("index", "sourcetype").parquet(f"{folder}/telemetry.parquet")
+    spark.read.parquet(f"{root}/instances.parquet").write.parquet(f"{folder}/instances.parquet")
+    return folder
+
+
 def found(df) -> list[tuple]:
     return sorted(tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in r) for r in df.collect())
 
@@ -91,3 +100,15 @@ def test_latest_status(spark, root):
 
 def test_liveness(spark, root):
     assert found(jobs.stream_liveness(spark, root)) == [("n1", "east", minute(4), "Down")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_bulletin_counts,
+        jobs.stream_bulletins_trailing,
+    ],
+)
+def test_events_in_subfolders(spark, root, divided, job):
+    rows = found(job(spark, divided))
+    assert rows and rows == found(job(spark, root))
