@@ -108,6 +108,7 @@ def test_liveness(spark, root):
         jobs.stream_bulletin_counts,
         jobs.stream_bulletins_trailing,
         jobs.stream_collector_http_counts,
+        jobs.stream_dedup_snapshots,
     ],
 )
 def test_events_in_subfolders(spark, root, divided, job):
