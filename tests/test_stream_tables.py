@@ -109,6 +109,7 @@ def test_liveness(spark, root):
         jobs.stream_bulletins_trailing,
         jobs.stream_collector_http_counts,
         jobs.stream_dedup_snapshots,
+        jobs.stream_enrich_events,
     ],
 )
 def test_events_in_subfolders(spark, root, divided, job):
