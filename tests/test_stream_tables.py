@@ -110,6 +110,7 @@ def test_liveness(spark, root):
         jobs.stream_collector_http_counts,
         jobs.stream_dedup_snapshots,
         jobs.stream_enrich_events,
+        jobs.stream_latest_status,
     ],
 )
 def test_events_in_subfolders(spark, root, divided, job):
