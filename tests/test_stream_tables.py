@@ -111,6 +111,7 @@ def test_liveness(spark, root):
         jobs.stream_dedup_snapshots,
         jobs.stream_enrich_events,
         jobs.stream_latest_status,
+        jobs.stream_liveness,
     ],
 )
 def test_events_in_subfolders(spark, root, divided, job):
