@@ -11,7 +11,7 @@ from fleetlens.llm.byte_pairs import load_vocabulary
 def test_documents_leave_the_pipeline_whole_and_without_copies(documents, spark, tmp_path):
     subjects = ["river", "market", "engine", "garden", "harbour", "school", "mountain", "kitchen"]
     texts = [
-        " ".join(f"The {subjects[(i * k) % 8]} near {i * 37 + k} was {subjects[(i + k) % 8]}{i}{k} again." for k in range(1, 16))
+        " ".join(f"The {subjects[(i * k) % 8]} {i * 37 + k} was near {subjects[(i + k) % 8]}{i}{k} again." for k in range(1, 16))
         for i in range(60)
     ]
     texts += [texts[3], texts[3], "junk #$% " * 5, None, "", texts[4] + " Write to made.up@example.org soon."]
