stream_poll_servers: build answers as Arrow batches, not one pandas table each

Symptom: polling spent most of its CPU time in Python, several milliseconds for every answer.
Evidence: a profile showed that nearly all of it built and converted an 11-column pandas table for each single answer; sending requests and trimming history took under 0.2 ms.
Fix: fetch() uses mapInArrow; small answers share a batch of about 100,000 characters, a large one completes its batch, and requests are read 100 at a time.
Effect: at 1 GB of input CPU 1682 -> 868 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 607 -> 607 MB; at 6 GB of input CPU 8077 -> 3238 s, shuffle 1.01 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 3309 -> 3309 MB; with hot keys, at 1 GB of input CPU 1805 -> 785 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 540 -> 540 MB.

@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -202,6 +202,18 @@ ANSWER_SCHEMA = (
     "poll_time timestamp, name string, url string, host string, sourcetype string, status_code int, response_elapsed double,"
     " _raw string, answered_at timestamp, seq bigint, log_lines array<string>"
 )
+_ARROW_TYPES = {
+    "timestamp": pa.timestamp("us", "UTC"),
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "array<string>": pa.list_(pa.string()),
+}
+_ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (c.split() for c in ANSWER_SCHEMA.split(","))])
+
+#: Answers leave a task together until their texts have this many characters.
+BATCH_CHARACTERS = 100_000
 
 
 def _collector_line(now: datetime, run_id: str, url: str, resp: Response) -> str:
@@ -238,28 +250,46 @@ def _event_seq(now: datetime, position: int) -> int:
     return int(now.timestamp() * 1_000_000) * 1000 + position % 1000
 
 
-def answer_batches(batches: Iterator[pd.DataFrame], session: Callable[[dict], Response]) -> Iterator[pd.DataFrame]:
+def _rows(batch: pa.RecordBatch, at_once: int = 100) -> Iterator[dict]:
+    """Rows of a batch, which may have thousands, as dicts made for a few of them at a time."""
+    for start in range(0, batch.num_rows, at_once):
+        yield from batch.slice(start, at_once).to_pylist()
+
+
+def _answer_batch(answers: list[tuple]) -> pa.RecordBatch:
+    """Answers as one Arrow batch; NaN becomes null."""
+    columns = [pa.array(values, f.type, from_pandas=True) for f, values in zip(_ARROW_SCHEMA, zip(*answers))]
+    return pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+
+
+def answer_batches(batches: Iterator[pa.RecordBatch], session: Callable[[dict], Response]) -> Iterator[pa.RecordBatch]:
     """One answer per request, failed ones included.  History keeps its last snapshot.
 
     ``poll_time`` is that of the request, null for one that has none.
     """
     run_id = str(uuid.uuid4())
     position = 0
+    # Small answers share a batch, as each batch has a cost of its own.  A large one completes
+    # its batch, so that a task does not hold the answers of all its requests.
+    answers: list[tuple] = []
+    characters = 0
     for batch in batches:
-        for request in batch.to_dict("records"):
+        for request in _rows(batch):
             resp = session(request)
             now = datetime.now(timezone.utc)
             body = resp.body
             if body is not None and request["sourcetype"] in HISTORY_TYPES:
                 body = keep_last_snapshot_text(body)
-            row = [request[c] for c in ("name", "url", "host", "sourcetype")]
+            row = [request.get("poll_time"), *(request[c] for c in ("name", "url", "host", "sourcetype"))]
             lines = [_collector_line(now, run_id, url, sent) for url, sent in (*resp.earlier, (request["url"], resp))]
-            row += [resp.status, resp.elapsed, body, now, _event_seq(now, position), lines]
+            answers.append((*row, resp.status, resp.elapsed, body, now, _event_seq(now, position), lines))
             position += 1 + len(lines)
-            # One row at a time, so that a task holds one answer and not those of all its requests.
-            columns = [c.split()[0] for c in ANSWER_SCHEMA.split(",")]
-            answer = {c: pd.Series([v], dtype=None if c == "answered_at" else object) for c, v in zip(columns[1:], row)}
-            yield pd.DataFrame({"poll_time": pd.Series([request.get("poll_time")], dtype="datetime64[us]"), **answer})
+            characters += len(body or "") + sum(map(len, lines))
+            if characters >= BATCH_CHARACTERS:
+                yield _answer_batch(answers)
+                answers, characters = [], 0
+    if answers:
+        yield _answer_batch(answers)
 
 
 def fetch(requests: DataFrame, session: Callable[[dict], Response] | None = None) -> DataFrame:
@@ -270,7 +300,7 @@ def fetch(requests: DataFrame, session: Callable[[dict], Response] | None = None
     """
     session = session or Session()
     parts = requests.repartition(max(1, requests.select("host").distinct().count()), "host")
-    return parts.mapInPandas(lambda batches: answer_batches(batches, session), ANSWER_SCHEMA)
+    return parts.mapInArrow(lambda batches: answer_batches(batches, session), ANSWER_SCHEMA)
 
 
 def as_events(answers: DataFrame, index: str = "nifi", collector_host: str = "collector") -> DataFrame:
